@@ -77,3 +77,56 @@ def category_rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every catalog column."""
     return profile_columns(read_table(spark, data_dir, "show_catalog"))
+
+
+# --- reference SQL: the same results stated over the tables -------------------------
+
+_WINNERS = """
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM catalog_changes {where}
+  ) WHERE rn = 1
+)"""
+
+# The catalog after all changes.
+MERGED_CATALOG_SQL = f"""
+WITH {_WINNERS.format(where='')}
+SELECT coalesce(w.show_id, s.show_id) AS show_id, s.kind, s.title,
+       CASE WHEN w.show_id IS NULL THEN s.category ELSE w.category END AS category,
+       CASE WHEN w.show_id IS NULL THEN s.rating ELSE w.rating END AS rating,
+       CASE WHEN w.show_id IS NULL THEN s.updated_at ELSE w.changed_at END AS updated_at
+FROM show_catalog s FULL OUTER JOIN winners w ON s.show_id = w.show_id
+WHERE w.show_id IS NULL OR lower(w.op) <> 'delete'
+"""
+
+# The catalog as of 2026-03-16 00:00 UTC.
+CATALOG_AS_OF_SQL = f"""
+WITH {_WINNERS.format(where="WHERE changed_at <= TIMESTAMP '2026-03-16 00:00:00'")}
+SELECT coalesce(w.show_id, s.show_id) AS show_id,
+       CASE WHEN w.show_id IS NULL THEN s.category ELSE w.category END AS category,
+       CASE WHEN w.show_id IS NULL THEN s.rating ELSE w.rating END AS rating,
+       CASE WHEN w.show_id IS NULL THEN s.updated_at ELSE w.changed_at END AS updated_at
+FROM show_catalog s FULL OUTER JOIN winners w ON s.show_id = w.show_id
+WHERE w.show_id IS NULL OR lower(w.op) <> 'delete'
+"""
+
+# Catalog rows failing validation, with the first failing reason.
+INVALID_CATALOG_ROWS_SQL = """
+SELECT show_id, category, rating,
+       CASE WHEN category IS NULL THEN 'null_category' ELSE 'unknown_rating' END AS reason
+FROM show_catalog
+WHERE category IS NULL OR rating IS NULL OR rating NOT IN (SELECT rating FROM rating_codes)
+"""
+
+# Shows per occurring (category, rating) pair.
+CATEGORY_RATING_COUNTS_SQL = """
+SELECT category, rating, count(*) AS n_shows FROM show_catalog GROUP BY category, rating
+"""
+
+# Rows, nulls and exact distinct values of every catalog column.
+CATALOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_nulls, "
+    f"count(DISTINCT {c}) AS n_distinct FROM show_catalog"
+    for c in ("show_id", "kind", "title", "category", "rating", "listed_in", "country",
+              "release_year", "duration", "date_added", "description", "updated_at"))

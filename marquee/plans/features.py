@@ -158,3 +158,170 @@ def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 80/20 split of catalog rows by a hash of show_id."""
     return with_split(catalog(spark, data_dir).select("show_id")).select(
         "show_id", "bucket", "split")
+
+
+# --- reference SQL: the same results stated over the tables -------------------------
+
+# Catalog vocabularies: code-point order, zero-based positions.
+_VOCABULARY_CTE = """
+category_vocab AS (
+  SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS value_index
+  FROM (SELECT DISTINCT category AS value FROM show_catalog WHERE category IS NOT NULL)
+),
+rating_vocab AS (
+  SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS value_index
+  FROM (SELECT DISTINCT rating AS value FROM show_catalog WHERE rating IS NOT NULL)
+),
+sizes AS (
+  SELECT (SELECT count(*) FROM category_vocab) AS c, (SELECT count(*) FROM rating_vocab) AS r
+)"""
+
+# The three-column catalog as stored.
+CATALOG_SCAN_SQL = "SELECT show_id, category, rating FROM show_catalog"
+
+# Distinct category and rating values, null included.
+DISTINCT_CATALOG_VALUES_SQL = """
+SELECT DISTINCT 'category' AS column_name, category AS value FROM show_catalog
+UNION
+SELECT DISTINCT 'rating' AS column_name, rating AS value FROM show_catalog
+"""
+
+# Vocabulary rows with their index, plus the null slot at the vocabulary size.
+VOCABULARY_ROWS_SQL = f"""
+WITH {_VOCABULARY_CTE}
+SELECT 'category' AS column_name, value, value_index FROM category_vocab
+UNION ALL SELECT 'rating', value, value_index FROM rating_vocab
+UNION ALL SELECT 'category', NULL, CAST(c AS INTEGER) FROM sizes
+UNION ALL SELECT 'rating', NULL, CAST(r AS INTEGER) FROM sizes
+"""
+
+# Catalog vocabularies applied to every change row; unseen and null get the size.
+INDEXED_CHANGES_SQL = f"""
+WITH {_VOCABULARY_CTE}
+SELECT ch.change_id, ch.show_id, ch.category, ch.rating,
+       CAST(coalesce(cv.value_index, s.c) AS DOUBLE) AS category_index,
+       CAST(coalesce(rv.value_index, s.r) AS DOUBLE) AS rating_index
+FROM catalog_changes ch CROSS JOIN sizes s
+LEFT JOIN category_vocab cv ON ch.category = cv.value
+LEFT JOIN rating_vocab rv ON ch.rating = rv.value
+"""
+
+_CLASS = """CASE WHEN {v} IN ('G', 'TV-G', 'TV-Y', 'TV-Y7', 'TV-Y7-FV') THEN 0.0::DOUBLE
+     WHEN {v} IN ('PG', 'PG-13', 'TV-PG', 'TV-14') THEN 1.0::DOUBLE ELSE 2.0::DOUBLE END"""
+
+# Rating class and kid-safe label by membership of the rating code.
+RATING_CLASSES_SQL = f"""
+SELECT show_id, rating, rating_class,
+       CASE WHEN rating_class = 0.0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label
+FROM (SELECT show_id, rating, {_CLASS.format(v='rating')} AS rating_class FROM show_catalog)
+"""
+
+# The positional rule on indexes of the code-point rating vocabulary.
+RATING_INDEX_CLASSES_SQL = f"""
+WITH {_VOCABULARY_CTE},
+indexed AS (
+  SELECT sc.show_id, CAST(coalesce(rv.value_index, s.r) AS DOUBLE) AS rating_index
+  FROM show_catalog sc CROSS JOIN sizes s LEFT JOIN rating_vocab rv ON sc.rating = rv.value
+),
+classed AS (
+  SELECT show_id, rating_index,
+         CASE WHEN rating_index IN (1, 6, 8, 9, 11) THEN 0.0::DOUBLE
+              WHEN rating_index IN (0, 2, 4, 12) THEN 1.0::DOUBLE ELSE 2.0::DOUBLE END AS rating_class
+  FROM indexed
+)
+SELECT show_id, rating_index, rating_class,
+       CASE WHEN rating_class = 0.0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label
+FROM classed
+"""
+
+# Index, class and label columns of the feature frame over any (show_id, category, rating) rows.
+_FEATURE_BASE = """
+SELECT src.*, s.c, s.r,
+       CAST(coalesce(cv.value_index, s.c) AS DOUBLE) AS category_index,
+       CAST(coalesce(rv.value_index, s.r) AS DOUBLE) AS rating_index,
+       {klass} AS rating_class
+FROM {{source}} src CROSS JOIN sizes s
+LEFT JOIN category_vocab cv ON src.category = cv.value
+LEFT JOIN rating_vocab rv ON src.rating = rv.value
+""".format(klass=_CLASS.format(v="src.rating"))
+
+_ONE_HOT = """list_transform(range({width}), lambda i: CASE WHEN {index} < {limit} AND i = {index}
+  THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"""
+
+_FEATURES = """list_transform(range(c + r + 2), lambda i: CASE
+  WHEN (category_index < c AND i = category_index)
+    OR (rating_index < r AND i = c + rating_index)
+    OR (rating_class < 2 AND i = c + r + rating_class) THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"""
+
+# The feature frame of the catalog.
+FEATURE_FRAME_SQL = f"""
+WITH {_VOCABULARY_CTE},
+base AS ({_FEATURE_BASE.format(source='show_catalog')})
+SELECT show_id, category, rating, category_index, rating_index, rating_class,
+       CASE WHEN rating_class = 0.0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label,
+       {_FEATURES} AS features
+FROM base
+"""
+
+# The three indicator vectors of each show.
+ONE_HOT_VECTORS_SQL = f"""
+WITH {_VOCABULARY_CTE},
+base AS ({_FEATURE_BASE.format(source='show_catalog')})
+SELECT show_id,
+       {_ONE_HOT.format(width='c', index='category_index', limit='c')} AS category_vec,
+       {_ONE_HOT.format(width='r', index='rating_index', limit='r')} AS rating_vec,
+       {_ONE_HOT.format(width='2', index='rating_class', limit='2')} AS rating_class_vec
+FROM base
+"""
+
+# The assembled feature vector of each show.
+ASSEMBLED_FEATURES_SQL = f"""
+WITH {_VOCABULARY_CTE},
+base AS ({_FEATURE_BASE.format(source='show_catalog')})
+SELECT show_id, {_FEATURES} AS features FROM base
+"""
+
+# Catalog upserts featurized with the catalog's vocabularies.
+FEATURIZED_UPSERTS_SQL = f"""
+WITH {_VOCABULARY_CTE},
+upserts AS (
+  SELECT change_id, show_id, category, rating FROM catalog_changes WHERE lower(op) = 'upsert'
+),
+base AS ({_FEATURE_BASE.format(source='upserts')})
+SELECT change_id, show_id, category, rating, rating_class,
+       CASE WHEN rating_class = 0.0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label,
+       {_FEATURES} AS features
+FROM base
+"""
+
+# Indexes mapped back to values; the last slot reads __unknown.
+DECODED_INDEXES_SQL = f"""
+WITH {_VOCABULARY_CTE},
+base AS ({_FEATURE_BASE.format(source='show_catalog')})
+SELECT b.show_id, b.category_index, coalesce(cv.value, '__unknown') AS category_value,
+       b.rating_index, coalesce(rv.value, '__unknown') AS rating_value
+FROM base b
+LEFT JOIN category_vocab cv ON b.category_index = cv.value_index
+LEFT JOIN rating_vocab rv ON b.rating_index = rv.value_index
+"""
+
+# Non-zero feature positions per show.
+SPARSE_FEATURE_ENTRIES_SQL = f"""
+WITH {_VOCABULARY_CTE},
+base AS ({_FEATURE_BASE.format(source='show_catalog')})
+SELECT show_id, CAST(category_index AS INTEGER) AS position, 1.0::DOUBLE AS value
+FROM base WHERE category_index < c
+UNION ALL
+SELECT show_id, CAST(c + rating_index AS INTEGER), 1.0::DOUBLE FROM base WHERE rating_index < r
+UNION ALL
+SELECT show_id, CAST(c + r + rating_class AS INTEGER), 1.0::DOUBLE FROM base WHERE rating_class < 2
+"""
+
+# Key-hash split of the catalog.
+TRAIN_VALIDATION_SPLIT_SQL = """
+SELECT show_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'validation' END AS split
+FROM (SELECT show_id,
+             CAST(CAST('0x' || substr(md5(CAST(show_id AS VARCHAR)), 1, 8) AS UBIGINT) % 100
+                  AS INTEGER) AS bucket
+      FROM show_catalog)
+"""

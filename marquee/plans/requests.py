@@ -73,3 +73,53 @@ def top_requested_kid_safe_shows(spark: SparkSession, data_dir: str, top: int =
     order = Window.orderBy(F.col("n_requests").desc(), F.col("show_id").asc())
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
                          "show_id", "category", "rating", "n_requests")
+
+
+# --- reference SQL: the same results stated over the tables -------------------------
+
+# One row per request id.
+DEDUPED_REQUESTS_SQL = """
+SELECT request_id, entry_id, show_id, requested_at, received_at, client
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM show_requests)
+WHERE rn = 1
+"""
+
+# Rows and distinct requests per requested show.
+REQUESTS_PER_SHOW_SQL = """
+SELECT r.show_id, count(*) AS n_rows, count(DISTINCT r.request_id) AS n_requests,
+       r.show_id IN (SELECT show_id FROM show_catalog) AS in_catalog
+FROM show_requests r WHERE r.show_id IS NOT NULL GROUP BY r.show_id
+"""
+
+# Requests the scoring join drops.
+UNMATCHED_REQUESTS_SQL = """
+SELECT request_id, entry_id, show_id,
+       CASE WHEN show_id IS NULL THEN 'null_id' ELSE 'unknown_id' END AS reason
+FROM show_requests
+WHERE show_id IS NULL OR show_id NOT IN (SELECT show_id FROM show_catalog)
+"""
+
+# Kid-safe share of distinct requests per client.
+KID_SAFE_BY_CLIENT_SQL = """
+WITH counted AS (
+  SELECT DISTINCT r.request_id, r.client,
+         CASE WHEN c.rating IN ('G', 'TV-G', 'TV-Y', 'TV-Y7', 'TV-Y7-FV') THEN 1 ELSE 0 END AS kid_safe
+  FROM show_requests r JOIN show_catalog c ON r.show_id = c.show_id
+)
+SELECT client, count(*) AS n_requests, CAST(sum(kid_safe) AS BIGINT) AS n_kid_safe,
+       sum(kid_safe) / count(*) AS kid_safe_share
+FROM counted GROUP BY client
+"""
+
+# The ten most requested kid-safe catalog shows.
+TOP_KID_SAFE_SHOWS_SQL = """
+WITH counts AS (
+  SELECT c.show_id, c.category, c.rating, count(DISTINCT r.request_id) AS n_requests
+  FROM show_catalog c JOIN show_requests r ON r.show_id = c.show_id
+  WHERE c.rating IN ('G', 'TV-G', 'TV-Y', 'TV-Y7', 'TV-Y7-FV')
+  GROUP BY c.show_id, c.category, c.rating
+)
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, show_id) AS INTEGER) AS rank,
+       show_id, category, rating, n_requests
+FROM counts ORDER BY n_requests DESC, show_id LIMIT 10
+"""

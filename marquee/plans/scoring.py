@@ -168,3 +168,15 @@ def rescore_changed_shows(spark: SparkSession, data_dir: str) -> DataFrame:
                 write_id=0)
     table.upsert(rescored, write_id=1, deleted_keys=removed)
     return rescored
+
+
+# --- reference SQL: the same results stated over the tables -------------------------
+
+# Every request's show id.
+REQUEST_SHOW_IDS_SQL = "SELECT show_id FROM show_requests"
+
+# Requests joined to the catalog.
+ENRICHED_REQUESTS_SQL = """
+SELECT r.request_id, r.show_id, c.category, c.rating
+FROM show_requests r JOIN show_catalog c ON r.show_id = c.show_id
+"""

@@ -210,3 +210,163 @@ def approx_prediction_quantiles(spark: SparkSession, data_dir: str,
     return (predictions.agg(values.alias("values"))
             .select(F.posexplode("values").alias("position", "value"))
             .select(F.element_at(probabilities, F.col("position") + 1).alias("q"), "value"))
+
+
+# --- reference SQL: the same results stated over the tables -------------------------
+
+# Records of the score table, typed; the key must be the table name, ':' and an integer.
+_DECODED_CTE = r"""
+decoded AS (
+  SELECT CAST(substr(record_key, 30) AS BIGINT) AS show_id, batch_id, written_at,
+         list_filter(fields, lambda f: f.field = 'category')[-1].value AS category,
+         list_filter(fields, lambda f: f.field = 'rating')[-1].value AS rating,
+         list_filter(fields, lambda f: f.field = 'prediction')[-1].value AS prediction_text,
+         len(list_filter(fields, lambda f: f.field = 'category')) > 0 AS has_category,
+         len(list_filter(fields, lambda f: f.field = 'rating')) > 0 AS has_rating,
+         len(list_filter(fields, lambda f: f.field = 'prediction')) > 0 AS has_prediction
+  FROM score_records
+  WHERE starts_with(record_key, 'v2:titles:prod:family:scores:')
+    AND regexp_matches(substr(record_key, 30), '^-?[0-9]+$')
+),
+typed AS (
+  SELECT *, CASE WHEN regexp_matches(prediction_text,
+                        '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                  AND isfinite(TRY_CAST(prediction_text AS DOUBLE))
+                 THEN TRY_CAST(prediction_text AS DOUBLE) END AS prediction
+  FROM decoded
+)"""
+
+# One typed row per belonging record.
+DECODED_RECORDS_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT show_id, batch_id, written_at, category, rating, prediction FROM typed
+"""
+
+# Field-by-field stored state: each field from the latest record carrying it.
+_STATE_CTE = _DECODED_CTE + r""",
+state AS (
+  SELECT show_id,
+         arg_max(category, (written_at, batch_id, category)) FILTER (WHERE has_category) AS category,
+         arg_max(rating, (written_at, batch_id, rating)) FILTER (WHERE has_rating) AS rating,
+         arg_max(prediction_text, (written_at, batch_id, prediction_text))
+           FILTER (WHERE has_prediction) AS prediction_text
+  FROM typed GROUP BY show_id
+),
+predictions AS (
+  SELECT show_id, rating, category,
+         CASE WHEN regexp_matches(prediction_text,
+                        '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                   AND isfinite(TRY_CAST(prediction_text AS DOUBLE))
+              THEN TRY_CAST(prediction_text AS DOUBLE) END AS prediction
+  FROM state
+)"""
+
+# The stored score table.
+STORED_SCORES_SQL = f"""
+WITH {_STATE_CTE}
+SELECT show_id, rating, category, prediction FROM predictions
+"""
+
+# Records failing a check, with the first failing reason.
+QUARANTINED_RECORDS_SQL = r"""
+WITH checked AS (
+  SELECT record_key, batch_id, written_at,
+         NOT (starts_with(record_key, 'v2:titles:prod:family:scores:')
+              AND regexp_matches(substr(record_key, 30), '^-?[0-9]+$')) AS foreign_key,
+         len(list_filter(fields, lambda f: f.field = 'category')) = 0
+           OR len(list_filter(fields, lambda f: f.field = 'rating')) = 0
+           OR len(list_filter(fields, lambda f: f.field = 'prediction')) = 0 AS missing_field,
+         list_filter(fields, lambda f: f.field = 'prediction')[-1].value AS prediction_text
+  FROM score_records
+)
+SELECT record_key, batch_id, written_at,
+       CASE WHEN foreign_key THEN 'foreign_key'
+            WHEN missing_field THEN 'missing_field'
+            ELSE 'bad_prediction' END AS reason
+FROM checked
+WHERE foreign_key OR missing_field
+   OR NOT coalesce(regexp_matches(prediction_text,
+                     '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                   AND isfinite(TRY_CAST(prediction_text AS DOUBLE)), false)
+"""
+
+# First write wins per show.
+FIRST_SCORES_SQL = f"""
+WITH {_DECODED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY written_at, batch_id,
+            prediction DESC NULLS LAST, category DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+  FROM typed
+)
+SELECT show_id, category, rating, prediction, written_at FROM ranked WHERE rn = 1
+"""
+
+# Batches with a record written at two or more distinct times.
+REPLAYED_BATCHES_SQL = """
+WITH per_record AS (
+  SELECT batch_id, record_key, fields, count(DISTINCT written_at) AS times,
+         min(written_at) AS first_written, max(written_at) AS last_written
+  FROM score_records GROUP BY batch_id, record_key, fields
+)
+SELECT batch_id, count(*) AS n_records,
+       CAST(sum(CASE WHEN times >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_repeated,
+       min(first_written) AS first_written, max(last_written) AS last_written
+FROM per_record GROUP BY batch_id HAVING sum(CASE WHEN times >= 2 THEN 1 ELSE 0 END) > 0
+"""
+
+_WRITES_CTE = f"""{_DECODED_CTE},
+ranked AS (
+  SELECT *, written_at < TIMESTAMP '2026-03-16 00:00:00' AS in_first,
+         row_number() OVER (PARTITION BY show_id, written_at < TIMESTAMP '2026-03-16 00:00:00'
+                            ORDER BY written_at DESC, batch_id DESC,
+                                     prediction DESC NULLS LAST, category DESC NULLS LAST,
+                                     rating DESC NULLS LAST) AS rn
+  FROM typed
+),
+first_write AS (SELECT show_id, category, rating, prediction FROM ranked WHERE in_first AND rn = 1),
+second_write AS (SELECT show_id, category, rating, prediction FROM ranked WHERE NOT in_first AND rn = 1)"""
+
+# The table after two writes in mode ignore (or error): the first write alone.
+FIRST_WRITE_ONLY_SQL = f"WITH {_WRITES_CTE} SELECT * FROM first_write"
+
+# The table after two writes in mode overwrite: the second write alone.
+SECOND_WRITE_ONLY_SQL = f"WITH {_WRITES_CTE} SELECT * FROM second_write"
+
+# The table after two appends acting as upserts: the second write wins per show.
+UPSERTED_WRITES_SQL = f"""
+WITH {_WRITES_CTE}
+SELECT * FROM second_write
+UNION ALL
+SELECT * FROM first_write WHERE show_id NOT IN (SELECT show_id FROM second_write)
+"""
+
+_LABEL = ("CASE WHEN rating IN ('G', 'TV-G', 'TV-Y', 'TV-Y7', 'TV-Y7-FV') "
+          "THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END")
+
+# RMSE of stored scores against the rule's label.
+STORED_SCORE_RMSE_SQL = f"""
+WITH {_STATE_CTE}
+SELECT count(*) AS n_rows, sqrt(avg(power(prediction - {_LABEL}, 2))) AS rmse
+FROM predictions WHERE prediction IS NOT NULL
+"""
+
+# Stored scores on the wrong side of 0.5 for their rating's label.
+LABEL_DISAGREEMENTS_SQL = f"""
+WITH {_STATE_CTE},
+labelled AS (SELECT show_id, rating, prediction, {_LABEL} AS label FROM predictions
+             WHERE prediction IS NOT NULL)
+SELECT * FROM labelled
+WHERE (prediction >= 0.5 AND label = 0.0) OR (prediction < 0.5 AND label = 1.0)
+"""
+
+# Error of stored scores per rating value.
+ERROR_BY_RATING_SQL = f"""
+WITH {_STATE_CTE}
+SELECT rating, count(*) AS n_shows, count(prediction) AS n_scored,
+       avg(prediction) AS mean_prediction,
+       sqrt(avg(power(prediction - {_LABEL}, 2))) AS rmse
+FROM predictions GROUP BY rating
+"""
+
+# Kid-safe share per category over the stored scores.
+STORED_KID_SAFE_SHARE_SQL = f"WITH {_STATE_CTE}" + KID_SAFE_SHARE_BY_CATEGORY_SQL
