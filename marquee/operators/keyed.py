@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WRITE_ID = "write_id"
 DELETED = "is_deleted"
@@ -31,10 +32,15 @@ class KeyedTable:
     """A table of rows addressed by ``key`` stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = "show_id",
-                 columns: Sequence[str] | None = None):
+                 columns: Sequence[str] | None = None, ddl: str | None = None):
+        """``ddl`` declares the stored columns, so a table whose writes were all empty
+        still reads back (as no rows); without it the schema is taken from the files."""
         self.spark = spark
         self.path = path
         self.key = key
+        self.ddl = ddl
+        if ddl and not columns:
+            columns = [field.name for field in StructType.fromDDL(ddl).fields]
         self.columns = list(columns) if columns else None
 
     def _stamped(self, rows: DataFrame, write_id: int, deleted: bool = False) -> DataFrame:
@@ -75,7 +81,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The live rows: per key, the row of the highest write id, unless it is a deletion."""
-        stored = self.spark.read.parquet(self.path)
+        reader = self.spark.read
+        if self.ddl:
+            reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
+        stored = reader.parquet(self.path)
         values = [c for c in stored.columns if c not in (self.key, WRITE_ID, DELETED)]
         if self.columns:
             values = [c for c in self.columns if c != self.key]

@@ -17,6 +17,8 @@ from marquee.sources.tables import read_table
 AS_OF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 MERGED_COLUMNS = ("show_id", "kind", "title", "category", "rating", "updated_at")
+MERGED_DDL = ("show_id BIGINT, kind STRING, title STRING, category STRING, rating STRING, "
+              "updated_at TIMESTAMP")
 
 
 def merge_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def merge_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("changed_at").alias("updated_at")))
     deletes = wins.where(F.col("deleted")).select("show_id")
     table = KeyedTable(spark, f"{run_folder(spark, 'catalog')}/catalog", key="show_id",
-                       columns=MERGED_COLUMNS)
+                       ddl=MERGED_DDL)
     table.write(snapshot, mode="overwrite", write_id=0)
     table.upsert(upserts, write_id=1, deleted_keys=deletes)
     return table.read()

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.features.kid_safe import load_stages
 from marquee.operators.changes import apply_changes, changed_keys
@@ -17,9 +16,10 @@ from marquee.operators.keyed import KeyedTable
 from marquee.plans.artifacts import catalog, kid_safe_artifacts
 from marquee.plans.store import stored_scores
 from marquee.session import run_folder
-from marquee.sources.tables import read_table, table_path
+from marquee.sources.tables import read_table
 from marquee.streaming.scoring import (
     SCORE_COLUMNS,
+    SCORE_TABLE_DDL,
     enrich,
     keyed_batch_writer,
     request_stream,
@@ -58,7 +58,7 @@ def stream_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "stream-scores")
     scored = scored_catalog(spark, data_dir, folder)
-    table = KeyedTable(spark, f"{folder}/scores", key="show_id", columns=SCORE_COLUMNS)
+    table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
     query = start_scoring_stream(requests_as_stream(spark, data_dir),
                                  keyed_batch_writer(table, scored=scored),
                                  checkpoint=f"{folder}/checkpoint", query_name="predictions")
@@ -123,7 +123,7 @@ def score_with_fresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "fresh-scores")
     stages, model = saved_scoring(spark, data_dir)
-    table = KeyedTable(spark, f"{folder}/scores", key="show_id", columns=SCORE_COLUMNS)
+    table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
 
     def load_catalog() -> DataFrame:
         snapshot = read_table(spark, data_dir, "show_catalog").select(
@@ -163,7 +163,7 @@ def rescore_changed_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = touched.join(merged.select("show_id"), on="show_id", how="left_anti").select(
         "show_id")
 
-    table = KeyedTable(spark, f"{folder}/scores", key="show_id", columns=SCORE_COLUMNS)
+    table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
     table.write(stored_scores(spark, data_dir).select(*SCORE_COLUMNS), mode="overwrite",
                 write_id=0)
     table.upsert(rescored, write_id=1, deleted_keys=removed)

@@ -20,6 +20,7 @@ SCORES_TABLE = "v2:titles:prod:family:scores"
 SECOND_WRITE_FROM = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 SCORE_ROW = ("show_id", "category", "rating", "prediction")
+SCORE_ROW_DDL = "show_id BIGINT, category STRING, rating STRING, prediction DOUBLE"
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def _two_writes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _keyed_table(spark: SparkSession, name: str) -> KeyedTable:
-    return KeyedTable(spark, f"{run_folder(spark, name)}/scores", key="show_id", columns=SCORE_ROW)
+    return KeyedTable(spark, f"{run_folder(spark, name)}/scores", key="show_id", ddl=SCORE_ROW_DDL)
 
 
 def write_scores_ignore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from marquee.operators.keyed import KeyedTable
 from marquee.sources.tables import REQUEST_STREAM_DDL
 
 SCORE_COLUMNS = ("show_id", "category", "rating", "prediction")
+SCORE_TABLE_DDL = "show_id BIGINT, category STRING, rating STRING, prediction DOUBLE"
 
 
 def score_shows(stages: PipelineModel, model: Transformer, catalog: DataFrame) -> DataFrame:
