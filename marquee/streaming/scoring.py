@@ -91,7 +91,7 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
 
 
 def start_scoring_stream(requests: DataFrame, write_batch: Callable[[DataFrame, int], None],
-                         checkpoint: str, query_name: str = "predictions",
+                         checkpoint: str, query_name: str | None = "predictions",
                          processing_time: str | None = "2 seconds",
                          available_now: bool = False) -> StreamingQuery:
     """Start the named scoring query with a checkpoint, so a restart resumes from saved offsets.
@@ -99,9 +99,10 @@ def start_scoring_stream(requests: DataFrame, write_batch: Callable[[DataFrame,
     By default it runs on a processing-time trigger until stopped; with
     ``available_now`` it processes what is present at start and stops by itself.
     """
-    writer = (requests.select("show_id").writeStream.queryName(query_name)
-              .outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+    writer = (requests.select("show_id").writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    if query_name:
+        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
