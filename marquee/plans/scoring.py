@@ -16,7 +16,7 @@ from marquee.operators.keyed import KeyedTable
 from marquee.plans.artifacts import catalog, kid_safe_artifacts
 from marquee.plans.store import stored_scores
 from marquee.session import run_folder
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stream_location
 from marquee.streaming.scoring import (
     SCORE_COLUMNS,
     SCORE_TABLE_DDL,
@@ -30,8 +30,6 @@ from marquee.streaming.scoring import (
     start_scoring_stream,
 )
 
-REQUESTS_FILE = "show_requests.parquet"
-
 
 def saved_scoring(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainValidationSplitModel]:
     """The saved stages and tuned model, loaded from the shared folder."""
@@ -47,7 +45,8 @@ def scored_catalog(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
 
 def requests_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log as a stream with the declared ``show_id BIGINT`` schema."""
-    return request_stream(spark, data_dir, file_glob=REQUESTS_FILE)
+    folder, file_glob = stream_location(spark, data_dir, "show_requests")
+    return request_stream(spark, folder, file_glob=file_glob)
 
 
 def stream_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,8 @@ def read_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_requests_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-static join of requests and the catalog snapshot on show id."""
-    requests = request_stream(spark, data_dir, file_glob=REQUESTS_FILE,
+    folder, file_glob = stream_location(spark, data_dir, "show_requests")
+    requests = request_stream(spark, folder, file_glob=file_glob,
                               ddl="request_id BIGINT, show_id BIGINT")
     enriched = enrich(requests, catalog(spark, data_dir)).select(
         "request_id", "show_id", "category", "rating")

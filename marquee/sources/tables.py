@@ -60,3 +60,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Read table ``name`` with a declared schema (its full one unless ``ddl`` is given)."""
     schema = ddl or TABLE_DDLS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream of table ``name`` reads: the table's own folder when it is one,
+    else ``data_dir`` filtered to the table's single file."""
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir.rstrip("/"), path.rsplit("/", 1)[1]

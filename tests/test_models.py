@@ -183,3 +183,33 @@ def test_home_sales_profile(spark, small_dir):
         assert (row.min, row.max) == (values.min(), values.max())
         for q, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert v in values and _within_rank(values, v, q, 0.01)
+
+
+def test_saved_stages_and_model_score_the_same_in_a_new_process(spark, small_dir, tmp_path):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    saved = artifacts.kid_safe_artifacts(spark, small_dir)
+    frame = feature_frame(load_stages(saved.stages_path), artifacts.catalog(spark, small_dir))
+    here = {r.show_id: r.prediction for r in saved.tuned.model.transform(frame).collect()}
+    script = f"""
+import json, sys
+sys.path.insert(0, {os.getcwd()!r})
+from pyspark.ml.tuning import TrainValidationSplitModel
+from marquee.session import build_session
+from marquee.features.kid_safe import feature_frame, load_stages
+from marquee.plans.artifacts import catalog
+spark = build_session("local[2]")
+stages = load_stages({saved.stages_path!r})
+model = TrainValidationSplitModel.load({saved.model_path!r})
+rows = model.transform(feature_frame(stages, catalog(spark, {small_dir!r}))).collect()
+print(json.dumps({{"scores": {{str(r.show_id): r.prediction for r in rows}},
+                  "metrics": model.validationMetrics}}))
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True,
+                          timeout=300, check=True)
+    there = json.loads(done.stdout.strip().splitlines()[-1])
+    assert there["metrics"] == saved.tuned.rmse
+    assert {int(k): v for k, v in there["scores"].items()} == here

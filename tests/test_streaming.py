@@ -111,3 +111,15 @@ def test_fresh_catalog_reaches_later_batches(spark, setup):
     after = table.read().collect()[0]
     assert before.rating == "TV-MA" and after.rating == "G"
     assert before.prediction < 0.5 < after.prediction
+
+
+def test_stream_location_for_file_and_folder_tables(spark):
+    from marquee.sources.tables import stream_location
+
+    root = run_folder(spark, "layout-test")
+    spark.createDataFrame([(1,)], "show_id BIGINT").coalesce(1).write.parquet(
+        f"{root}/folder_layout/show_requests.parquet")
+    assert stream_location(spark, f"{root}/folder_layout", "show_requests") == (
+        f"{root}/folder_layout/show_requests.parquet", None)
+    assert stream_location(spark, f"{root}/file_layout", "show_requests") == (
+        f"{root}/file_layout", "show_requests.parquet")
