@@ -19,12 +19,15 @@ def dedupe_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def requests_per_show(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:
-    """Per non-null show id: rows, distinct requests, and whether the catalog holds it."""
+    """Per non-null show id: rows, distinct requests, and whether the catalog holds it.
+
+    ``catalog_ids`` must hold each show id once, as a keyed catalog does.
+    """
     per_request = (requests.where(F.col("show_id").isNotNull())
                    .groupBy("show_id", "request_id").agg(F.count(F.lit(1)).alias("copies")))
     per_show = per_request.groupBy("show_id").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_requests"))
-    known = catalog_ids.select("show_id").distinct().withColumn("in_catalog", F.lit(True))
+    known = catalog_ids.select("show_id").withColumn("in_catalog", F.lit(True))
     return (per_show.join(known, on="show_id", how="left")
             .select("show_id", "n_rows", "n_requests",
                     F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog")))

@@ -8,14 +8,19 @@ and saved once and reused by later jobs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import TrainValidationSplitModel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.features.kid_safe import feature_frame, fit_feature_stages, save_stages
+from marquee.features.kid_safe import feature_frame, fit_feature_stages, load_stages, save_stages
 from marquee.functions.hashing import key_bucket, split_label
 from marquee.session import run_folder
 from marquee.sources.tables import CATALOG_DDL, read_table
+from marquee.streaming.scoring import score_catalog
 from marquee.training.tuning import Tuned, linear_regression, penalty_grid, save_tuned, tune
 
 
@@ -25,6 +30,7 @@ class KidSafeArtifacts:
     stages_path: str
     model_path: str
     tuned: Tuned
+    scored_path: str | None = None
 
 
 _SAVED: dict[tuple[str, str], KidSafeArtifacts] = {}
@@ -49,7 +55,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, folder: str) -> KidSafeArti
     stages_path = save_stages(stages, f"{folder}/stages")
     frame = with_split(feature_frame(stages, shows))
     estimator = linear_regression()
-    tuned = tune(frame, estimator, penalty_grid(estimator))
+    tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
     model_path = save_tuned(tuned.model, f"{folder}/model")
     return KidSafeArtifacts(folder, stages_path, model_path, tuned)
 
@@ -60,3 +66,30 @@ def kid_safe_artifacts(spark: SparkSession, data_dir: str) -> KidSafeArtifacts:
     if key not in _SAVED:
         _SAVED[key] = fit_and_save(spark, data_dir, run_folder(spark, "kid-safe"))
     return _SAVED[key]
+
+
+@lru_cache(maxsize=16)
+def load_saved_stages(path: str) -> PipelineModel:
+    """Saved stages, loaded once per path; a saved folder is never rewritten in place."""
+    return load_stages(path)
+
+
+@lru_cache(maxsize=16)
+def load_saved_model(path: str) -> TrainValidationSplitModel:
+    """A saved tuned model, loaded once per path."""
+    return TrainValidationSplitModel.load(path)
+
+
+def scored_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog show scored once with the saved stages and model, stored next to them.
+
+    The stored table is the catalog snapshot's scores; every snapshot job of the session
+    joins requests to it instead of featurizing again.
+    """
+    saved = kid_safe_artifacts(spark, data_dir)
+    if saved.scored_path is None:
+        path = f"{saved.folder}/scored_catalog"
+        score_catalog(load_saved_stages(saved.stages_path), load_saved_model(saved.model_path),
+                      catalog(spark, data_dir), path)
+        saved.scored_path = path
+    return spark.read.parquet(saved.scored_path)

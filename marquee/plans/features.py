@@ -11,14 +11,13 @@ from marquee.features.kid_safe import (
     as_arrays,
     feature_frame,
     fit_feature_stages,
-    load_stages,
     save_stages,
     stage_vocabularies,
 )
 from marquee.features.stages import BinaryLabel, ValueSetClassifier
 from marquee.features.vocabulary import distinct_values, fit_vocabularies, indexer, vocabulary_rows
 from marquee.functions.ratings import KIDS_RATING_POSITIONS, MOST_VIEWERS_RATING_POSITIONS
-from marquee.plans.artifacts import catalog, kid_safe_artifacts, with_split
+from marquee.plans.artifacts import catalog, kid_safe_artifacts, load_saved_stages, with_split
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 
@@ -77,7 +76,7 @@ def classify_rating_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stages_for(spark: SparkSession, data_dir: str):
-    return load_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    return load_saved_stages(kid_safe_artifacts(spark, data_dir).stages_path)
 
 
 def one_hot_catalog_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

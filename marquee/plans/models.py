@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.features.kid_safe import feature_frame, load_stages
-from marquee.plans.artifacts import catalog, kid_safe_artifacts
+from marquee.plans.artifacts import catalog, kid_safe_artifacts, load_saved_stages
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 from marquee.training.models import (
@@ -25,7 +25,7 @@ from marquee.training.models import (
 
 
 def _features(spark: SparkSession, data_dir: str, extra=("category_vec",)) -> DataFrame:
-    stages = load_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    stages = load_saved_stages(kid_safe_artifacts(spark, data_dir).stages_path)
     frame = stages.transform(catalog(spark, data_dir))
     return frame.select("show_id", "category", "rating", "rating_class", "label", "features",
                         *extra)

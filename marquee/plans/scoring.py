@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.features.kid_safe import load_stages
 from marquee.operators.changes import apply_changes, changed_keys
 from marquee.operators.keyed import KeyedTable
-from marquee.plans.artifacts import catalog, kid_safe_artifacts
+from marquee.plans.artifacts import (
+    catalog,
+    kid_safe_artifacts,
+    load_saved_model,
+    load_saved_stages,
+    scored_catalog_snapshot,
+)
 from marquee.plans.store import stored_scores
 from marquee.session import run_folder
 from marquee.sources.tables import read_table, stream_location
@@ -34,11 +40,17 @@ from marquee.streaming.scoring import (
 def saved_scoring(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainValidationSplitModel]:
     """The saved stages and tuned model, loaded from the shared folder."""
     saved = kid_safe_artifacts(spark, data_dir)
-    return load_stages(saved.stages_path), TrainValidationSplitModel.load(saved.model_path)
+    return load_saved_stages(saved.stages_path), load_saved_model(saved.model_path)
+
 
+def scored_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every catalog show scored once with the saved stages and model.
 
-def scored_catalog(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Every catalog show scored once with the saved stages and model, stored under ``folder``."""
+    Without ``folder`` the session's stored snapshot scores are reused; with it, the
+    scores are computed again and stored under ``folder``.
+    """
+    if folder is None:
+        return scored_catalog_snapshot(spark, data_dir)
     stages, model = saved_scoring(spark, data_dir)
     return score_catalog(stages, model, catalog(spark, data_dir), f"{folder}/scored_catalog")
 
@@ -56,7 +68,7 @@ def stream_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     once everything present has been processed, and the keyed table is returned.
     """
     folder = run_folder(spark, "stream-scores")
-    scored = scored_catalog(spark, data_dir, folder)
+    scored = scored_catalog(spark, data_dir)
     table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
     query = start_scoring_stream(requests_as_stream(spark, data_dir),
                                  keyed_batch_writer(table, scored=scored),
@@ -70,8 +82,7 @@ def stream_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request row for a catalog show, scored in one batch run."""
-    folder = run_folder(spark, "batch-scores")
-    scored = scored_catalog(spark, data_dir, folder)
+    scored = scored_catalog(spark, data_dir)
     requests = read_table(spark, data_dir, "show_requests").select(
         "request_id", "entry_id", "show_id")
     return enrich(requests, scored).select(
@@ -104,7 +115,7 @@ def preview_scores_memory_table(spark: SparkSession, data_dir: str,
                                 table_name: str = "scored_requests_preview") -> DataFrame:
     """Every scored request streamed into a named in-session table (for previews and tests)."""
     folder = run_folder(spark, "preview")
-    scored = scored_catalog(spark, data_dir, folder)
+    scored = scored_catalog(spark, data_dir)
     query = start_memory_preview(requests_as_stream(spark, data_dir), scored, table_name,
                                  f"{folder}/checkpoint")
     try:
@@ -118,17 +129,21 @@ def score_with_fresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream scoring that reads the catalog again for every micro-batch.
 
     The catalog read here is the snapshot with the change feed applied, as a
-    catalog store that receives the changes would serve it; only the shows a
-    batch asks for are featurized and scored.
+    catalog store that receives the changes would serve it. Each batch reads only
+    the rows of the shows it asks for (a semi-join with its distinct ids, broadcast
+    by Spark when their size is under the threshold) and featurizes and scores only
+    those.
     """
     folder = run_folder(spark, "fresh-scores")
     stages, model = saved_scoring(spark, data_dir)
     table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
 
-    def load_catalog() -> DataFrame:
+    def load_catalog(ids: DataFrame) -> DataFrame:
+        wanted = ids
         snapshot = read_table(spark, data_dir, "show_catalog").select(
-            "show_id", "category", "rating", "updated_at")
-        changes = read_table(spark, data_dir, "catalog_changes")
+            "show_id", "category", "rating", "updated_at").join(wanted, "show_id", "left_semi")
+        changes = read_table(spark, data_dir, "catalog_changes").join(
+            wanted, "show_id", "left_semi")
         return apply_changes(snapshot, changes).select("show_id", "category", "rating")
 
     writer = keyed_batch_writer(table, load_catalog=load_catalog, stages=stages, model=model)
@@ -154,14 +169,13 @@ def rescore_changed_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, "show_catalog").select(
         "show_id", "category", "rating", "updated_at")
     changes = read_table(spark, data_dir, "catalog_changes")
-    merged = apply_changes(snapshot, changes).select("show_id", "category", "rating")
     touched = changed_keys(changes)
-    present = merged.join(touched.select("show_id"), on="show_id", how="left_semi")
+    present = apply_changes(snapshot.join(touched.select("show_id"), "show_id", "left_semi"),
+                            changes).select("show_id", "category", "rating")
     rescored = score_shows(stages, model, present)
     rescored.write.mode("overwrite").parquet(f"{folder}/rescored")
     rescored = spark.read.parquet(f"{folder}/rescored")
-    removed = touched.join(merged.select("show_id"), on="show_id", how="left_anti").select(
-        "show_id")
+    removed = touched.where(F.col("deleted")).select("show_id")
 
     table = KeyedTable(spark, f"{folder}/scores", key="show_id", ddl=SCORE_TABLE_DDL)
     table.write(stored_scores(spark, data_dir).select(*SCORE_COLUMNS), mode="overwrite",

@@ -213,3 +213,17 @@ print(json.dumps({{"scores": {{str(r.show_id): r.prediction for r in rows}},
     there = json.loads(done.stdout.strip().splitlines()[-1])
     assert there["metrics"] == saved.tuned.rmse
     assert {int(k): v for k, v in there["scores"].items()} == here
+
+
+def test_rescored_shows_are_the_changed_shows_after_the_merge(spark, small_dir):
+    from marquee.plans import catalog
+
+    rows = scoring.rescore_changed_shows(spark, small_dir).collect()
+    changed = set(table(small_dir, "catalog_changes").show_id)
+    merged = duckdb.sql(catalog.MERGED_CATALOG_SQL.replace(
+        "show_catalog", f"read_parquet('{small_dir}/show_catalog.parquet')").replace(
+        "catalog_changes", f"read_parquet('{small_dir}/catalog_changes.parquet')")).fetchall()
+    expected = {(r[0], r[3], r[4]) for r in merged if r[0] in changed}
+    assert {(r.show_id, r.category, r.rating) for r in rows} == expected
+    near = [r for r in rows if abs(r.prediction - (1.0 if r.rating in KIDS else 0.0)) <= 0.05]
+    assert len(near) >= 0.95 * len(rows)

@@ -96,8 +96,8 @@ def test_fresh_catalog_reaches_later_batches(spark, setup):
     folder = run_folder(spark, "fresh-test")
     catalog.write.parquet(f"{folder}/catalog/v1")
 
-    def load():
-        return spark.read.parquet(f"{folder}/catalog/current")
+    def load(ids):
+        return spark.read.parquet(f"{folder}/catalog/current").join(ids, "show_id", "left_semi")
 
     catalog.write.parquet(f"{folder}/catalog/current")
     table = KeyedTable(spark, f"{folder}/scores", ddl=SCORE_TABLE_DDL)
