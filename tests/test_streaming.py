@@ -123,3 +123,32 @@ def test_stream_location_for_file_and_folder_tables(spark):
         f"{root}/folder_layout/show_requests.parquet", None)
     assert stream_location(spark, f"{root}/file_layout", "show_requests") == (
         f"{root}/file_layout", "show_requests.parquet")
+
+
+def test_service_scores_landed_files_until_stopped(spark, setup):
+    from marquee.streaming.service import start_service
+
+    catalog, stages, model, _, expected = setup
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import TrainValidationSplitModel
+
+    folder = land(spark, BATCHES)
+    catalog.write.parquet(f"{folder}/catalog")
+    stages.write().overwrite().save(f"{folder}/stages")
+    tuned = TrainValidationSplitModel(model, validationMetrics=[0.0])
+    estimator = served_regression()
+    tuned.set(tuned.estimator, estimator)
+    tuned.set(tuned.estimatorParamMaps, [{estimator.regParam: 0.01}])
+    tuned.set(tuned.evaluator, RegressionEvaluator())
+    tuned.write().overwrite().save(f"{folder}/model")
+    query = start_service(spark, requests_folder=f"{folder}/landing",
+                          catalog_path=f"{folder}/catalog", stages_path=f"{folder}/stages",
+                          model_path=f"{folder}/model", table_path=f"{folder}/scores",
+                          work_folder=f"{folder}/work", query_name="service_test",
+                          trigger="0 seconds", max_files_per_trigger=2)
+    assert query.isActive and query.name == "service_test"
+    query.processAllAvailable()
+    query.stop()
+    got = {r.show_id: tuple(r) for r in KeyedTable(
+        spark, f"{folder}/scores", ddl=SCORE_TABLE_DDL).read().collect()}
+    assert got == {k: expected[k] for k in (1, 2, 3, 6)}
