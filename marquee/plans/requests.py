@@ -75,6 +75,25 @@ def top_requested_kid_safe_shows(spark: SparkSession, data_dir: str, top: int =
                          "show_id", "category", "rating", "n_requests")
 
 
+def late_requests_by_client(spark: SparkSession, data_dir: str,
+                            late_after_seconds: float = 3600.0) -> DataFrame:
+    """Arrival lag per client app: distinct requests, those received more than
+    ``late_after_seconds`` after they were made, their share, and the longest lag.
+
+    Redeliveries are identical rows, so requests are first reduced per (client,
+    request id), then per client; both steps combine map-side.
+    """
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("requested_at"))) / 1e6
+    per_request = _requests(spark, data_dir).groupBy("client", "request_id").agg(
+        F.max(lag).alias("lag"))
+    late = F.col("lag") > F.lit(late_after_seconds)
+    return per_request.groupBy("client").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max("lag").alias("max_lag_seconds"))
+
+
 # --- reference SQL: the same results stated over the tables -------------------------
 
 # One row per request id.
@@ -123,3 +142,16 @@ SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, show_id) AS INTEGER) AS
        show_id, category, rating, n_requests
 FROM counts ORDER BY n_requests DESC, show_id LIMIT 10
 """
+
+# Arrival lag per client: requests received more than an hour after they were made.
+LATE_REQUESTS_BY_CLIENT_SQL = """
+WITH per_request AS (
+  SELECT client, request_id,
+         max((epoch_us(received_at) - epoch_us(requested_at)) / 1e6) AS lag
+  FROM show_requests GROUP BY client, request_id
+)
+SELECT client, count(*) AS n_requests, count(*) FILTER (WHERE lag > 3600) AS n_late,
+       (count(*) FILTER (WHERE lag > 3600)) / count(*) AS late_share,
+       max(lag) AS max_lag_seconds
+FROM per_request GROUP BY client
+"""

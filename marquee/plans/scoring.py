@@ -184,6 +184,40 @@ def rescore_changed_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescored
 
 
+def stale_stored_scores(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Stored scores that no longer hold, with the first reason found.
+
+    Each stored show is compared with the current catalog (snapshot plus change
+    feed) and with the saved model's score of its current row: ``deleted`` when the
+    show is gone, ``values_changed`` when the stored category or rating differs
+    from the current one (nulls compare equal), ``score_drift`` when the stored
+    prediction is missing or more than ``tolerance`` from the fresh score. These are
+    the shows a rescoring run must write or remove.
+    """
+    stages, model = saved_scoring(spark, data_dir)
+    stored = stored_scores(spark, data_dir).select(
+        "show_id", F.col("category").alias("stored_category"),
+        F.col("rating").alias("stored_rating"), F.col("prediction").alias("stored_prediction"))
+    snapshot = read_table(spark, data_dir, "show_catalog").select(
+        "show_id", "category", "rating", "updated_at").join(stored, "show_id", "left_semi")
+    changes = read_table(spark, data_dir, "catalog_changes").join(stored, "show_id", "left_semi")
+    current = apply_changes(snapshot, changes).select("show_id", "category", "rating")
+    fresh = score_shows(stages, model, current).select(
+        "show_id", F.col("category").alias("current_category"),
+        F.col("rating").alias("current_rating"), F.col("prediction").alias("fresh_prediction"))
+    compared = stored.join(fresh, "show_id", "left")
+    reason = (F.when(F.col("fresh_prediction").isNull(), F.lit("deleted"))
+              .when(~F.col("stored_category").eqNullSafe(F.col("current_category"))
+                    | ~F.col("stored_rating").eqNullSafe(F.col("current_rating")),
+                    F.lit("values_changed"))
+              .when(F.col("stored_prediction").isNull()
+                    | (F.abs(F.col("stored_prediction") - F.col("fresh_prediction"))
+                       > F.lit(tolerance)), F.lit("score_drift")))
+    return (compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("show_id", "stored_category", "stored_rating", "current_category",
+                    "current_rating", "stored_prediction", "fresh_prediction", "reason"))
+
+
 # --- reference SQL: the same results stated over the tables -------------------------
 
 # Every request's show id.

@@ -227,3 +227,23 @@ def test_rescored_shows_are_the_changed_shows_after_the_merge(spark, small_dir):
     assert {(r.show_id, r.category, r.rating) for r in rows} == expected
     near = [r for r in rows if abs(r.prediction - (1.0 if r.rating in KIDS else 0.0)) <= 0.05]
     assert len(near) >= 0.95 * len(rows)
+
+
+def test_stale_stored_scores_reasons(spark, small_dir):
+    from marquee.plans import catalog
+
+    def sql(text):
+        for name in ("show_catalog", "catalog_changes", "score_records"):
+            text = text.replace(name, f"read_parquet('{small_dir}/{name}.parquet')")
+        return duckdb.sql(text).fetchall()
+
+    stored = {r[0]: (r[2], r[1], r[3]) for r in sql(store.STORED_SCORES_SQL)}
+    merged = {r[0]: (r[3], r[4]) for r in sql(catalog.MERGED_CATALOG_SQL)}
+    rows = scoring.stale_stored_scores(spark, small_dir).collect()
+    reasons = {r.show_id: r.reason for r in rows}
+    assert {k for k, v in reasons.items() if v == "deleted"} == set(stored) - set(merged)
+    changed = {k for k, v in stored.items() if k in merged and v[:2] != merged[k]}
+    assert {k for k, v in reasons.items() if v == "values_changed"} == changed
+    for r in rows:
+        if r.reason == "score_drift":
+            assert r.stored_prediction is None or abs(r.stored_prediction - r.fresh_prediction) > 0.05
