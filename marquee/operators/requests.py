@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id, columns unchanged (copies are identical, so any is the one)."""
-    return requests.dropDuplicates([key])
+def dedupe_requests(requests: DataFrame) -> DataFrame:
+    """One row per request, columns unchanged.
+
+    A redelivered request is an identical row, so whole-row ``distinct`` removes the
+    copies. It runs as a hash aggregation on the row itself, which is faster than
+    keeping the first row per id (a sort-based aggregation over every column).
+    """
+    return requests.distinct()
 
 
 def requests_per_show(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:
