@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators.changes import apply_changes, winning_changes
 from marquee.operators.keyed import KeyedTable
 from marquee.operators.profile import crosstab_counts, profile_columns
+from marquee.operators.routing import route_checked
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 
@@ -50,24 +51,26 @@ def catalog_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return apply_changes(snapshot, changes, as_of=as_of)
 
 
-def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog rows the model cannot use, with the first failing reason; also written to
-    a quarantine table. Passing rows are the ``reason IS NULL`` rows of the same check.
+def check_catalog(shows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Catalog rows with the first failing check as ``reason`` (null when both pass):
+    ``null_category``, then ``unknown_rating`` (null, or not exactly a listed code).
 
     The rating code list is a fixed table of a few rows, so it is broadcast.
     """
+    known = codes.select("rating", F.lit(True).alias("known"))
+    return (shows.join(F.broadcast(known), on="rating", how="left")
+            .withColumn("reason", F.when(F.col("category").isNull(), F.lit("null_category"))
+                        .when(F.col("known").isNull(), F.lit("unknown_rating")))
+            .select(*shows.columns, "reason"))
+
+
+def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows the model cannot use, with the first failing reason. Failing rows go
+    to a quarantine table and passing rows, unchanged, to a validated table."""
     shows = read_table(spark, data_dir, "show_catalog").select("show_id", "category", "rating")
-    codes = read_table(spark, data_dir, "rating_codes").select(
-        "rating", F.lit(True).alias("known"))
-    checked = shows.join(F.broadcast(codes), on="rating", how="left").withColumn(
-        "reason",
-        F.when(F.col("category").isNull(), F.lit("null_category"))
-        .when(F.col("known").isNull(), F.lit("unknown_rating")))
-    failing = checked.where(F.col("reason").isNotNull()).select(
-        "show_id", "category", "rating", "reason")
-    path = f"{run_folder(spark, 'catalog-quarantine')}/rows"
-    failing.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    checked = check_catalog(shows, read_table(spark, data_dir, "rating_codes"))
+    _, failing = route_checked(checked, f"{run_folder(spark, 'catalog-check')}/rows")
+    return failing
 
 
 def category_rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from marquee.features.kid_safe import (
     as_arrays,
     feature_frame,
     fit_feature_stages,
+    load_stages,
     save_stages,
     stage_vocabularies,
 )
@@ -102,7 +103,7 @@ def fit_kid_safe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved stages reloaded from the shared folder and applied to catalog upserts."""
-    stages = _stages_for(spark, data_dir)
+    stages = load_stages(kid_safe_artifacts(spark, data_dir).stages_path)
     upserts = (read_table(spark, data_dir, "catalog_changes")
                .where(F.lower(F.col("op")) == "upsert")
                .select("change_id", "show_id", "category", "rating"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.ratings import kid_safe_label
 from marquee.operators.keyed import KeyedTable, latest_per_key
 from marquee.operators.records import quarantine_reasons, replayed_batches, stored_state
+from marquee.operators.routing import route_checked
 from marquee.session import run_folder
 from marquee.sources.records import decode_records, encode_records
 from marquee.sources.tables import SCORES_DDL, read_table
@@ -53,14 +54,13 @@ def encode_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records failing a check, with the first failing reason, also written to a
-    quarantine table; passing records are the ``reason IS NULL`` rows of the same check."""
+    """Records failing a check, with the first failing reason. Failing records go to a
+    quarantine table and passing records, unchanged, to a clean table."""
     checked = quarantine_reasons(records(spark, data_dir), SCORES_TABLE)
-    failing = checked.where(F.col("reason").isNotNull()).select(
-        "record_key", "batch_id", "written_at", "reason")
-    path = f"{run_folder(spark, 'quarantine')}/records"
-    failing.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _, failing = route_checked(checked, f"{run_folder(spark, 'record-check')}/records",
+                               quarantine_columns=("record_key", "batch_id", "written_at",
+                                                   "reason"))
+    return failing
 
 
 def first_score_per_show(spark: SparkSession, data_dir: str) -> DataFrame:

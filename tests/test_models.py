@@ -247,3 +247,18 @@ def test_stale_stored_scores_reasons(spark, small_dir):
     for r in rows:
         if r.reason == "score_drift":
             assert r.stored_prediction is None or abs(r.stored_prediction - r.fresh_prediction) > 0.05
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_encoded_stored_scores_decode_to_the_same_rows(spark, small_dir, folder):
+    from pyspark.sql import functions as F
+
+    from marquee.sources.records import decode_records
+
+    data_dir = small_dir.rsplit("/", 1)[0] + "/" + folder
+    encoded = store.encode_score_records(spark, data_dir).withColumn(
+        "batch_id", F.lit(0)).withColumn("written_at", F.current_timestamp())
+    back = decode_records(encoded, store.SCORES_TABLE).select(
+        "show_id", "rating", "category", "prediction")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        map(tuple, store.stored_scores(spark, data_dir).collect()), key=repr)

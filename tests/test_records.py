@@ -86,3 +86,15 @@ def test_quarantine_reasons_in_order(records):
     assert got[(f"{TABLE}:9", 0)] == "missing_field"
     assert [got[(f"{TABLE}:{i}", 0)] for i in (8, 10, 11, 12, 13)] == ["bad_prediction"] * 5
     assert got[(f"{TABLE}:7", 0)] is None
+
+
+def test_routing_keeps_passing_rows_unchanged(spark, records):
+    from marquee.operators.routing import route_checked
+    from marquee.session import run_folder
+
+    checked = quarantine_reasons(records, TABLE)
+    passed, failing = route_checked(checked, f"{run_folder(spark, 'route-test')}/rows")
+    assert passed.columns == records.columns
+    assert sorted(map(tuple, passed.collect())) == sorted(
+        map(tuple, checked.where("reason IS NULL").drop("reason").collect()))
+    assert failing.count() + passed.count() == records.count()

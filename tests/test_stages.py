@@ -87,3 +87,15 @@ print(json.dumps({{str(r.show_id): [r.cls, r.flag] for r in rows}}))
                             timeout=300, check=True)
     got = json.loads(result.stdout.strip().splitlines()[-1])
     assert got["12"] == [0.0, 0.0] and got["11"] == [1.0, 1.0] and got["1"] == [2.0, 0.0]
+
+
+def test_indexer_policies(spark):
+    from marquee.features.vocabulary import indexer
+
+    frame = spark.createDataFrame([("a",), ("B",), (None,), ("b",)], "v STRING")
+    keep = indexer(["B", "a"], "v", "i").transform(frame)
+    assert [r.i for r in keep.collect()] == [1.0, 0.0, 2.0, 2.0]
+    skip = indexer(["B", "a"], "v", "i", handle_invalid="skip").transform(frame)
+    assert [r.v for r in skip.collect()] == ["a", "B"]
+    with pytest.raises(Exception):
+        indexer(["B", "a"], "v", "i", handle_invalid="error").transform(frame).collect()
