@@ -52,13 +52,16 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(frame).select("show_id", "label", "prediction")
 
 
-def _per_category(scored: DataFrame, value: str, extra: dict | None = None) -> DataFrame:
-    extra = extra or {}
+def _per_category(scored: DataFrame, **model_values) -> DataFrame:
+    """Shows and kid-safe share per category, with the model's values for that category.
+
+    A model on category indicators gives every show of a category the same values, so
+    any row's value is the category's; ``min`` picks one deterministically.
+    """
     return scored.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_shows"),
         F.avg("label").alias("kid_safe_share"),
-        F.min(value).alias(value if value != "score" else "prediction"),
-        *[F.min(c).alias(a) for c, a in extra.items()])
+        *[F.min(column).alias(name) for name, column in model_values.items()])
 
 
 def kid_safe_regression_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +69,7 @@ def kid_safe_regression_by_category(spark: SparkSession, data_dir: str) -> DataF
     reported per category next to the category's kid-safe share."""
     frame = _features(spark, data_dir)
     model = share_regression("category_vec").fit(frame)
-    scored = model.transform(frame).withColumnRenamed("prediction", "score")
-    return _per_category(scored, "score")
+    return _per_category(model.transform(frame), prediction=F.col("prediction"))
 
 
 @dataclass
@@ -92,10 +94,8 @@ def logistic_kid_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the kid-safe label on category indicators, saved, and
     reported per category with its kid-safe share, probability and class."""
     _, scored = _fit_logistic(spark, data_dir)
-    scored = scored.withColumn("p1", vector_to_array("probability")[1])
-    return _per_category(scored, "p1", {"prediction": "class"}).select(
-        "category", "n_shows", "kid_safe_share", F.col("p1").alias("probability"),
-        F.col("class").alias("prediction"))
+    return _per_category(scored, probability=vector_to_array("probability")[1],
+                         prediction=F.col("prediction"))
 
 
 def reload_and_predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
