@@ -29,7 +29,7 @@ def _serve(args: argparse.Namespace) -> None:
     serve(spark, requests_folder=args.requests, catalog_path=args.catalog,
           stages_path=args.stages, model_path=args.model, table_path=args.table,
           work_folder=args.work, trigger=args.trigger, fresh_catalog=args.fresh_catalog,
-          max_files_per_trigger=args.max_files_per_trigger)
+          max_files_per_trigger=args.max_files_per_trigger, compact_every=args.compact_every)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     serve.add_argument("--trigger", default="2 seconds")
     serve.add_argument("--fresh-catalog", action="store_true")
     serve.add_argument("--max-files-per-trigger", type=int, default=None)
+    serve.add_argument("--compact-every", type=int, default=500,
+                       help="compact the keyed table after this many micro-batches")
     serve.set_defaults(run=_serve)
 
     args = parser.parse_args(argv)

@@ -13,6 +13,13 @@ Appends overwrite only their own partition, so writing the same write id again
 (a micro-batch replayed after a restart) leaves the table as it was. Resolution is
 a grouped maximum, which Spark combines map-side, so a key written in thousands of
 writes costs one partial aggregate per task, not one shuffled row per write.
+
+``compact(n)`` stores the live rows as a base snapshot ``_compacted/base=<n>``; reads
+then take the newest complete base plus the writes after it, pruning older write
+partitions, so a long stream's reads stay proportional to the live rows. A base is
+complete only once its job has committed, so a failed compaction is never read, and
+compacting the same id twice is a no-op. Older writes stay on storage until the
+owner removes them.
 """
 
 from __future__ import annotations
@@ -23,8 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.sources.tables import child_names
+
 WRITE_ID = "write_id"
 DELETED = "is_deleted"
+COMPACTED = "_compacted"
+BASE = "base"
+COMMITTED = "_SUCCESS"
 MODES = ("ignore", "error", "errorifexists", "overwrite", "append")
 
 
@@ -79,12 +91,40 @@ class KeyedTable:
         (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(WRITE_ID).parquet(self.path))
 
-    def read(self) -> DataFrame:
-        """The live rows: per key, the row of the highest write id, unless it is a deletion."""
+    def _base_folder(self, base_id: int) -> str:
+        return f"{self.path}/{COMPACTED}/{BASE}={int(base_id)}"
+
+    def latest_base(self) -> int | None:
+        """Id of the newest committed base snapshot, if any (a listing, no job)."""
+        complete = []
+        for name in child_names(self.spark, f"{self.path}/{COMPACTED}"):
+            if name.startswith(f"{BASE}=") and COMMITTED in child_names(
+                    self.spark, f"{self.path}/{COMPACTED}/{name}"):
+                complete.append(int(name.split("=", 1)[1]))
+        return max(complete) if complete else None
+
+    def compact(self, base_id: int) -> None:
+        """Store the live rows as base ``base_id``; writes up to that id are no longer read."""
+        if (self.latest_base() or -1) >= base_id:
+            return
+        live = self._stamped(self.read(), base_id)
+        live.write.mode("overwrite").parquet(self._base_folder(base_id))
+
+    def _stored(self) -> DataFrame:
         reader = self.spark.read
         if self.ddl:
             reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
-        stored = reader.parquet(self.path)
+        writes = reader.parquet(self.path)
+        base = self.latest_base()
+        if base is None:
+            return writes
+        snapshot = reader.parquet(self._base_folder(base))
+        return writes.where(F.col(WRITE_ID) > F.lit(base)).unionByName(
+            snapshot.select(*writes.columns))
+
+    def read(self) -> DataFrame:
+        """The live rows: per key, the row of the highest write id, unless it is a deletion."""
+        stored = self._stored()
         values = [c for c in stored.columns if c not in (self.key, WRITE_ID, DELETED)]
         if self.columns:
             values = [c for c in self.columns if c != self.key]

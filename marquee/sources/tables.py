@@ -69,6 +69,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none when it does not exist)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Where a file stream of table ``name`` reads: the table's own folder when it is one,
     else ``data_dir`` filtered to the table's single file."""

@@ -69,13 +69,15 @@ def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id") -> Dat
 def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
                        load_catalog: Callable[[DataFrame], DataFrame] | None = None,
                        stages: PipelineModel | None = None,
-                       model: Transformer | None = None) -> Callable[[DataFrame, int], None]:
+                       model: Transformer | None = None,
+                       compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that upserts a micro-batch's scores under its batch id.
 
     Pass ``scored`` (a scored catalog snapshot), or ``load_catalog`` with ``stages``
     and ``model`` to read and score the requested part of the catalog per batch:
     ``load_catalog(ids)`` is called with the batch's distinct show ids and returns the
     current catalog rows for them, so a batch reads only what it scores.
+    With ``compact_every`` the table is compacted after every that many batches.
     """
     if scored is None and (load_catalog is None or stages is None or model is None):
         raise ValueError("give a scored catalog, or a catalog loader with stages and model")
@@ -87,6 +89,8 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
         else:
             rows = score_shows(stages, model, load_catalog(ids))
         table.upsert(rows.select(*SCORE_COLUMNS), write_id=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch_id)
 
     return write_batch
 

@@ -3,7 +3,8 @@
 It loads the saved stages and tuned model once, scores the catalog snapshot into
 the work folder (or, with ``fresh_catalog``, reads the catalog again for every
 micro-batch), and runs the named query on a processing-time trigger until it is
-stopped. The checkpoint makes a restart resume from the saved offsets.
+stopped. The checkpoint makes a restart resume from the saved offsets. The keyed
+table is compacted every ``compact_every`` micro-batches so reads stay fast.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def start_service(spark: SparkSession, requests_folder: str, catalog_path: str,
                   stages_path: str, model_path: str, table_path: str, work_folder: str,
                   query_name: str = "predictions", trigger: str = "2 seconds",
                   fresh_catalog: bool = False,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None,
+                  compact_every: int | None = 500) -> StreamingQuery:
     """Start the scoring query and return it; the caller waits on it or stops it."""
     stages = PipelineModel.load(stages_path)
     model = TrainValidationSplitModel.load(model_path)
@@ -39,10 +41,11 @@ def start_service(spark: SparkSession, requests_folder: str, catalog_path: str,
         return shows if ids is None else shows.join(ids, "show_id", "left_semi")
 
     if fresh_catalog:
-        writer = keyed_batch_writer(table, load_catalog=load_catalog, stages=stages, model=model)
+        writer = keyed_batch_writer(table, load_catalog=load_catalog, stages=stages, model=model,
+                                    compact_every=compact_every)
     else:
         scored = score_catalog(stages, model, load_catalog(), f"{work_folder}/scored_catalog")
-        writer = keyed_batch_writer(table, scored=scored)
+        writer = keyed_batch_writer(table, scored=scored, compact_every=compact_every)
     requests = request_stream(spark, requests_folder, max_files_per_trigger=max_files_per_trigger)
     return start_scoring_stream(requests, writer, checkpoint=f"{work_folder}/checkpoint",
                                 query_name=query_name, processing_time=trigger)

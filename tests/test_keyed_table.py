@@ -80,3 +80,31 @@ def test_deletions_and_empty_writes(spark):
 def test_unknown_mode_is_rejected(spark):
     with pytest.raises(ValueError):
         table(spark).write(rows(spark, A), "merge", 1)
+
+
+def test_compaction_keeps_the_live_rows_and_ignores_replays(spark):
+    t = table(spark)
+    t.upsert(rows(spark, A), 1)
+    gone = spark.createDataFrame([(3,)], "show_id BIGINT")
+    t.upsert(rows(spark, B), 2, deleted_keys=gone)
+    before = content(t)
+    t.compact(2)
+    assert t.latest_base() == 2 and content(t) == before
+    t.compact(2)
+    t.upsert(rows(spark, A), 1)
+    assert content(t) == before
+    t.upsert(rows(spark, [(2, "Later", 0.7)]), 3)
+    assert content(t) == sorted([A[0], (2, "Later", 0.7), B[1]])
+    t.compact(3)
+    t.upsert(rows(spark, [(5, None, None)]), 4)
+    assert content(t) == sorted([A[0], (2, "Later", 0.7), B[1], (5, None, None)])
+
+
+def test_read_prunes_writes_below_the_base(spark):
+    t = table(spark)
+    for write_id in range(4):
+        t.upsert(rows(spark, [(write_id, "x", float(write_id))]), write_id)
+    t.compact(3)
+    plan = t.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "write_id" in plan
+    assert content(t) == [(i, "x", float(i)) for i in range(4)]

@@ -145,10 +145,11 @@ def test_service_scores_landed_files_until_stopped(spark, setup):
                           catalog_path=f"{folder}/catalog", stages_path=f"{folder}/stages",
                           model_path=f"{folder}/model", table_path=f"{folder}/scores",
                           work_folder=f"{folder}/work", query_name="service_test",
-                          trigger="0 seconds", max_files_per_trigger=2)
+                          trigger="0 seconds", max_files_per_trigger=1, compact_every=2)
     assert query.isActive and query.name == "service_test"
     query.processAllAvailable()
     query.stop()
-    got = {r.show_id: tuple(r) for r in KeyedTable(
-        spark, f"{folder}/scores", ddl=SCORE_TABLE_DDL).read().collect()}
+    stored = KeyedTable(spark, f"{folder}/scores", ddl=SCORE_TABLE_DDL)
+    assert stored.latest_base() == 3
+    got = {r.show_id: tuple(r) for r in stored.read().collect()}
     assert got == {k: expected[k] for k in (1, 2, 3, 6)}
