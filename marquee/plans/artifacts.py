@@ -7,6 +7,7 @@ and saved once and reused by later jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -52,10 +53,13 @@ def fit_and_save(spark: SparkSession, data_dir: str, folder: str) -> KidSafeArti
     settings, refit the best on all rows, and save both under ``folder``."""
     shows = catalog(spark, data_dir)
     stages = fit_feature_stages(shows)
-    stages_path = save_stages(stages, f"{folder}/stages")
     frame = with_split(feature_frame(stages, shows))
     estimator = linear_regression()
-    tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
+    # Saving the stages and tuning are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=1) as saver:
+        saving = saver.submit(save_stages, stages, f"{folder}/stages")
+        tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
+        stages_path = saving.result()
     model_path = save_tuned(tuned.model, f"{folder}/model")
     return KidSafeArtifacts(folder, stages_path, model_path, tuned)
 

@@ -10,9 +10,7 @@ from marquee.features.kid_safe import (
     VECTOR_COLUMNS,
     as_arrays,
     feature_frame,
-    fit_feature_stages,
     load_stages,
-    save_stages,
     stage_vocabularies,
 )
 from marquee.features.stages import BinaryLabel, ValueSetClassifier
@@ -94,11 +92,13 @@ def assemble_show_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_kid_safe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the feature stages on the catalog, save them, and return the feature frame."""
-    shows = catalog(spark, data_dir)
-    stages = fit_feature_stages(shows)
-    save_stages(stages, f"{run_folder(spark, 'feature-stages')}/stages")
-    return as_arrays(feature_frame(stages, shows), ["features"])
+    """The feature frame of the catalog from the fitted and saved feature stages.
+
+    The stages are fitted on the catalog and saved once per session and data folder
+    (together with the tuned model); later jobs load them from the save.
+    """
+    stages = _stages_for(spark, data_dir)
+    return as_arrays(feature_frame(stages, catalog(spark, data_dir)), ["features"])
 
 
 def apply_saved_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
