@@ -99,3 +99,20 @@ def test_indexer_policies(spark):
     assert [r.v for r in skip.collect()] == ["a", "B"]
     with pytest.raises(Exception):
         indexer(["B", "a"], "v", "i", handle_invalid="error").transform(frame).collect()
+
+
+def test_stages_fitted_without_class_two_still_score_it(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from marquee.features.kid_safe import feature_frame, fit_feature_stages
+
+    training = spark.createDataFrame([(1, "Kids", "G"), (2, "Drama", "PG")],
+                                     "show_id BIGINT, category STRING, rating STRING")
+    stages = fit_feature_stages(training)
+    later = spark.createDataFrame([(3, "Drama", "TV-MA"), (4, "Other", None)],
+                                  "show_id BIGINT, category STRING, rating STRING")
+    rows = {r.show_id: r for r in feature_frame(stages, later).withColumn(
+        "f", vector_to_array("features")).collect()}
+    assert rows[3].rating_class == 2.0 and rows[3].label == 0.0
+    assert rows[3].f == [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]
+    assert rows[4].f == [0.0] * 6 and rows[4].category_index == 2.0
