@@ -12,7 +12,8 @@ from marquee.operators.keyed import KeyedTable, latest_per_key
 from marquee.operators.records import quarantine_reasons, replayed_batches, stored_state
 from marquee.operators.routing import route_checked
 from marquee.session import run_folder
-from marquee.sources.records import decode_records, encode_records
+from marquee.operators.requests import distinct_requests_per_show
+from marquee.sources.records import decode_records, encode_records, record_key_id
 from marquee.sources.tables import SCORES_DDL, read_table
 
 # The stored score table's name; record keys are this name, ':' and the show id.
@@ -213,6 +214,22 @@ def approx_prediction_quantiles(spark: SparkSession, data_dir: str,
             .select(F.element_at(probabilities, F.col("position") + 1).alias("q"), "value"))
 
 
+def unscored_requested_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested catalog shows with no stored score record: gaps in the keyed score table.
+
+    Distinct requests are counted per show first (two map-side aggregation levels), so
+    the joins see one row per show; shows with a stored record are removed by an anti
+    join on the record keys' show ids.
+    """
+    requested = distinct_requests_per_show(read_table(spark, data_dir, "show_requests"))
+    shows = read_table(spark, data_dir, "show_catalog").select("show_id", "category", "rating")
+    stored = (records(spark, data_dir)
+              .select(record_key_id(F.col("record_key"), SCORES_TABLE).alias("show_id"))
+              .where(F.col("show_id").isNotNull()))
+    return (requested.join(shows, "show_id", "inner").join(stored, "show_id", "left_anti")
+            .select("show_id", "category", "rating", "n_requests"))
+
+
 # --- reference SQL: the same results stated over the tables -------------------------
 
 # Records of the score table, typed; the key must be the table name, ':' and an integer.
@@ -371,3 +388,14 @@ FROM predictions GROUP BY rating
 
 # Kid-safe share per category over the stored scores.
 STORED_KID_SAFE_SHARE_SQL = f"WITH {_STATE_CTE}" + KID_SAFE_SHARE_BY_CATEGORY_SQL
+
+# Requested catalog shows without any stored score record.
+UNSCORED_REQUESTED_SHOWS_SQL = r"""
+SELECT c.show_id, c.category, c.rating, count(DISTINCT r.request_id) AS n_requests
+FROM show_catalog c JOIN show_requests r ON r.show_id = c.show_id
+WHERE c.show_id NOT IN (
+  SELECT CAST(substr(record_key, 30) AS BIGINT) FROM score_records
+  WHERE starts_with(record_key, 'v2:titles:prod:family:scores:')
+    AND regexp_matches(substr(record_key, 30), '^-?[0-9]+$'))
+GROUP BY c.show_id, c.category, c.rating
+"""
