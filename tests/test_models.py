@@ -149,6 +149,16 @@ def test_home_price_tuning_and_unsold_predictions(spark, small_dir):
     sales = table(data_dir, "home_sales")
     assert sorted(r.sale_id for r in unsold) == sorted(sales[sales.sale_price.isna()].sale_id)
     assert all(r.sale_price is not None and math.isfinite(r.sale_price) for r in unsold)
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    saved = home_sales.home_price_artifacts(spark, data_dir)
+    priced = spark.read.parquet(f"{data_dir}/home_sales.parquet").where("sale_price IS NOT NULL")
+    fitted = TrainValidationSplitModel.load(saved.model_path).transform(
+        PipelineModel.load(saved.features_path).transform(priced))
+    check = fitted.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("sale_price"), 2))).alias("rmse"),
+                       F.stddev_pop("sale_price").alias("sd")).first()
+    assert check.rmse <= check.sd
 
 
 def _within_rank(values: np.ndarray, value: float, q: float, slack: float) -> bool:
