@@ -17,7 +17,7 @@ def _train(args: argparse.Namespace) -> None:
     from marquee.plans.artifacts import fit_and_save
 
     spark = build_session(args.master, app_name="marquee-train")
-    saved = fit_and_save(spark, args.data_dir, args.out)
+    saved = fit_and_save(spark, args.data_dir, args.out, replace=args.replace)
     print(json.dumps({"stages": saved.stages_path, "model": saved.model_path,
                       "validation_rmse": saved.tuned.rmse, "best": saved.tuned.best}))
 
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     train = commands.add_parser("train", help="fit feature stages and tune the regression")
     train.add_argument("--data-dir", required=True, help="folder holding show_catalog.parquet")
     train.add_argument("--out", required=True, help="folder for the saved stages and model")
+    train.add_argument("--replace", action="store_true",
+                       help="replace stages and model saved earlier in --out")
     train.set_defaults(run=_train)
 
     serve = commands.add_parser("serve", help="score request files as they land")

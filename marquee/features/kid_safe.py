@@ -54,9 +54,11 @@ def fit_feature_stages(catalog: DataFrame) -> PipelineModel:
     return feature_pipeline(vocabularies).fit(catalog)
 
 
-def save_stages(stages: PipelineModel, path: str) -> str:
-    """Save fitted stages, replacing an earlier save at ``path``."""
-    stages.write().overwrite().save(path)
+def save_stages(stages: PipelineModel, path: str, replace: bool = False) -> str:
+    """Save fitted stages. An earlier save at ``path`` is replaced only with ``replace``;
+    otherwise saving there fails."""
+    writer = stages.write()
+    (writer.overwrite() if replace else writer).save(path)
     return path
 
 

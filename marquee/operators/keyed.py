@@ -9,21 +9,23 @@ deletion marker. This gives the four save modes of a keyed store:
 * ``overwrite`` the write replaces the whole table;
 * ``append``    an upsert: a key written again replaces its stored row.
 
-Appends overwrite only their own partition, so writing the same write id again
-(a micro-batch replayed after a restart) leaves the table as it was. Resolution is
-a grouped maximum, which Spark combines map-side, so a key written in thousands of
-writes costs one partial aggregate per task, not one shuffled row per write.
-
-``compact(n)`` stores the live rows as a base snapshot ``_compacted/base=<n>``; reads
-then take the newest complete base plus the writes after it, pruning older write
-partitions, so a long stream's reads stay proportional to the live rows. A base is
-complete only once its job has committed, so a failed compaction is never read, and
-compacting the same id twice is a no-op. Older writes stay on storage until the
-owner removes them.
+Appends only add files, so writing the same write id again (a micro-batch replayed
+after a restart) adds identical rows, which resolve to the same live row: the table
+reads as it was. Resolution is a grouped maximum, which Spark combines map-side, so a
+key written in thousands of writes costs one partial aggregate per task, not one
+shuffled row per write.
+
+``compact(n)`` stores the live rows as a base snapshot in a new folder
+``_compacted/base-<n>-<tag>``; reads then take the newest committed base plus the
+writes after it, pruning older write partitions, so a long stream's reads stay
+proportional to the live rows. A base counts only once its job has committed, so a
+failed compaction is never read, and compacting an id already covered is a no-op.
+Nothing is deleted: older writes stay on storage until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from marquee.sources.tables import child_names
 WRITE_ID = "write_id"
 DELETED = "is_deleted"
 COMPACTED = "_compacted"
-BASE = "base"
+BASE = "base-"
 COMMITTED = "_SUCCESS"
 MODES = ("ignore", "error", "errorifexists", "overwrite", "append")
 
@@ -74,10 +76,10 @@ class KeyedTable:
          .partitionBy(WRITE_ID).parquet(self.path))
 
     def upsert(self, rows: DataFrame, write_id: int, deleted_keys: DataFrame | None = None) -> None:
-        """Store ``rows`` as write ``write_id``, replacing what that write id held before.
+        """Store ``rows`` as write ``write_id``; a key written again replaces its live row.
 
         ``deleted_keys`` (a frame with the key column) marks keys as removed in the
-        same write.
+        same write. Repeating a write with the same rows leaves the table as it was.
         """
         stamped = self._stamped(rows, write_id)
         if deleted_keys is not None:
@@ -88,37 +90,40 @@ class KeyedTable:
             markers = markers.withColumn(DELETED, F.lit(True)).withColumn(
                 WRITE_ID, F.lit(int(write_id)).cast("bigint"))
             stamped = stamped.unionByName(markers.select(*stamped.columns))
-        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(WRITE_ID).parquet(self.path))
+        stamped.write.mode("append").partitionBy(WRITE_ID).parquet(self.path)
 
-    def _base_folder(self, base_id: int) -> str:
-        return f"{self.path}/{COMPACTED}/{BASE}={int(base_id)}"
+    def _committed_bases(self) -> list[tuple[int, str]]:
+        """``(base id, folder)`` of every committed base snapshot (a listing, no job)."""
+        root = f"{self.path}/{COMPACTED}"
+        bases = []
+        for name in child_names(self.spark, root):
+            if name.startswith(BASE) and COMMITTED in child_names(self.spark, f"{root}/{name}"):
+                bases.append((int(name[len(BASE):].split("-", 1)[0]), f"{root}/{name}"))
+        return sorted(bases)
 
     def latest_base(self) -> int | None:
-        """Id of the newest committed base snapshot, if any (a listing, no job)."""
-        complete = []
-        for name in child_names(self.spark, f"{self.path}/{COMPACTED}"):
-            if name.startswith(f"{BASE}=") and COMMITTED in child_names(
-                    self.spark, f"{self.path}/{COMPACTED}/{name}"):
-                complete.append(int(name.split("=", 1)[1]))
-        return max(complete) if complete else None
+        """Id of the newest committed base snapshot, if any."""
+        bases = self._committed_bases()
+        return bases[-1][0] if bases else None
 
     def compact(self, base_id: int) -> None:
         """Store the live rows as base ``base_id``; writes up to that id are no longer read."""
-        if (self.latest_base() or -1) >= base_id:
+        latest = self.latest_base()
+        if latest is not None and latest >= base_id:
             return
-        live = self._stamped(self.read(), base_id)
-        live.write.mode("overwrite").parquet(self._base_folder(base_id))
+        folder = f"{self.path}/{COMPACTED}/{BASE}{int(base_id)}-{uuid.uuid4().hex[:12]}"
+        self._stamped(self.read(), base_id).write.parquet(folder)
 
     def _stored(self) -> DataFrame:
         reader = self.spark.read
         if self.ddl:
             reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
         writes = reader.parquet(self.path)
-        base = self.latest_base()
-        if base is None:
+        bases = self._committed_bases()
+        if not bases:
             return writes
-        snapshot = reader.parquet(self._base_folder(base))
+        base, folder = bases[-1]
+        snapshot = reader.parquet(folder)
         return writes.where(F.col(WRITE_ID) > F.lit(base)).unionByName(
             snapshot.select(*writes.columns))
 

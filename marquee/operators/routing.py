@@ -24,7 +24,7 @@ def route_checked(checked: DataFrame, path: str, reason_col: str = "reason",
     all columns, reason included).
     """
     outcome = F.when(F.col(reason_col).isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
-    checked.withColumn(OUTCOME, outcome).write.mode("overwrite").partitionBy(OUTCOME).parquet(path)
+    checked.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(path)
     ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in checked.schema)
     stored = checked.sparkSession.read.schema(f"{ddl}, {OUTCOME} STRING").parquet(path)
     originals = [c for c in checked.columns if c != reason_col]

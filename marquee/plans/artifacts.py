@@ -48,19 +48,21 @@ def with_split(frame: DataFrame, key: str = "show_id") -> DataFrame:
     return frame.withColumn("bucket", bucket).withColumn("split", split_label(F.col("bucket")))
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, folder: str) -> KidSafeArtifacts:
+def fit_and_save(spark: SparkSession, data_dir: str, folder: str,
+                 replace: bool = False) -> KidSafeArtifacts:
     """Fit the feature stages on the catalog, tune the regression over the twelve
-    settings, refit the best on all rows, and save both under ``folder``."""
+    settings, refit the best on all rows, and save both under ``folder``; earlier saves
+    there are replaced only with ``replace``."""
     shows = catalog(spark, data_dir)
     stages = fit_feature_stages(shows)
     frame = with_split(feature_frame(stages, shows))
     estimator = linear_regression()
     # Saving the stages and tuning are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=1) as saver:
-        saving = saver.submit(save_stages, stages, f"{folder}/stages")
+        saving = saver.submit(save_stages, stages, f"{folder}/stages", replace)
         tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
         stages_path = saving.result()
-    model_path = save_tuned(tuned.model, f"{folder}/model")
+    model_path = save_tuned(tuned.model, f"{folder}/model", replace)
     return KidSafeArtifacts(folder, stages_path, model_path, tuned)
 
 

@@ -40,7 +40,7 @@ def fit_category_rating_vocabularies(spark: SparkSession, data_dir: str) -> Data
     vocabularies = fit_vocabularies(shows, ["category", "rating"])
     folder = run_folder(spark, "vocabularies")
     for name, values in vocabularies.items():
-        indexer(values, name, f"{name}_index").write().overwrite().save(f"{folder}/{name}")
+        indexer(values, name, f"{name}_index").write().save(f"{folder}/{name}")
     return vocabulary_rows(spark, vocabularies)
 
 
@@ -128,9 +128,9 @@ def decode_indexes_to_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_load_rule_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule stages saved with their settings, reloaded from the shared folder and applied."""
     folder = run_folder(spark, "rule-stages")
-    ValueSetClassifier(inputCol="rating", outputCol="rating_class").write().overwrite().save(
+    ValueSetClassifier(inputCol="rating", outputCol="rating_class").write().save(
         f"{folder}/rating_class")
-    BinaryLabel(inputCol="rating_class", outputCol="label").write().overwrite().save(
+    BinaryLabel(inputCol="rating_class", outputCol="label").write().save(
         f"{folder}/label")
     rule = ValueSetClassifier.load(f"{folder}/rating_class")
     label = BinaryLabel.load(f"{folder}/label")

@@ -40,7 +40,7 @@ def fit_kid_safe_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served setting fitted once on all catalog features, saved, and scored."""
     frame = _features(spark, data_dir, extra=())
     model = served_regression().fit(frame)
-    model.write().overwrite().save(f"{run_folder(spark, 'served-regression')}/model")
+    model.write().save(f"{run_folder(spark, 'served-regression')}/model")
     return model.transform(frame).select("show_id", "label", "prediction")
 
 
@@ -84,7 +84,7 @@ def _fit_logistic(spark: SparkSession, data_dir: str) -> tuple[LogisticArtifacts
     frame = _features(spark, data_dir)
     model = unpenalized_logistic("category_vec").fit(frame)
     path = f"{run_folder(spark, 'logistic')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     saved = LogisticArtifacts(path)
     _LOGISTIC[(spark.sparkContext.applicationId, data_dir)] = saved
     return saved, model.transform(frame)
@@ -116,7 +116,7 @@ def kmeans_show_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> Data
     """Shows grouped into ``k`` clusters of similar feature vectors; centres are saved."""
     frame = _features(spark, data_dir, extra=())
     model = kmeans(k=k).fit(frame)
-    model.write().overwrite().save(f"{run_folder(spark, 'kmeans')}/model")
+    model.write().save(f"{run_folder(spark, 'kmeans')}/model")
     return model.transform(frame).select("show_id", F.col("cluster").cast("int"))
 
 

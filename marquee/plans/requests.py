@@ -33,7 +33,7 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests the scoring join drops (null or unknown show id), written to a side table."""
     unmatched = ops.unmatched_requests(_requests(spark, data_dir), _catalog(spark, data_dir))
     path = f"{run_folder(spark, 'unmatched')}/requests"
-    unmatched.write.mode("overwrite").parquet(path)
+    unmatched.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -173,7 +173,7 @@ def rescore_changed_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     present = apply_changes(snapshot.join(touched.select("show_id"), "show_id", "left_semi"),
                             changes).select("show_id", "category", "rating")
     rescored = score_shows(stages, model, present)
-    rescored.write.mode("overwrite").parquet(f"{folder}/rescored")
+    rescored.write.parquet(f"{folder}/rescored")
     rescored = spark.read.parquet(f"{folder}/rescored")
     removed = touched.where(F.col("deleted")).select("show_id")
 

@@ -35,12 +35,13 @@ def score_shows(stages: PipelineModel, model: Transformer, catalog: DataFrame) -
 
 def score_catalog(stages: PipelineModel, model: Transformer, catalog: DataFrame,
                   path: str) -> DataFrame:
-    """Score every catalog show once and store the result at ``path``; return the stored table.
+    """Score every catalog show once and store the result at ``path`` (a new folder);
+    return the stored table.
 
     Storing cuts the lineage: micro-batches and retried tasks read scores from the
     shared folder instead of re-running the stages.
     """
-    score_shows(stages, model, catalog).write.mode("overwrite").parquet(path)
+    score_shows(stages, model, catalog).write.parquet(path)
     return catalog.sparkSession.read.parquet(path)
 
 

@@ -9,6 +9,8 @@ table is compacted every ``compact_every`` micro-batches so reads stay fast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +46,8 @@ def start_service(spark: SparkSession, requests_folder: str, catalog_path: str,
         writer = keyed_batch_writer(table, load_catalog=load_catalog, stages=stages, model=model,
                                     compact_every=compact_every)
     else:
-        scored = score_catalog(stages, model, load_catalog(), f"{work_folder}/scored_catalog")
+        scored = score_catalog(stages, model, load_catalog(),
+                               f"{work_folder}/scored-catalog-{uuid.uuid4().hex[:12]}")
         writer = keyed_batch_writer(table, scored=scored, compact_every=compact_every)
     requests = request_stream(spark, requests_folder, max_files_per_trigger=max_files_per_trigger)
     return start_scoring_stream(requests, writer, checkpoint=f"{work_folder}/checkpoint",

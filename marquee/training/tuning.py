@@ -103,9 +103,11 @@ def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
     return Tuned(tuned, grid, scores, best)
 
 
-def save_tuned(tuned: TrainValidationSplitModel, path: str) -> str:
-    """Save the tuned model with its grid, scores and best model, replacing an earlier save."""
-    tuned.write().overwrite().save(path)
+def save_tuned(tuned: TrainValidationSplitModel, path: str, replace: bool = False) -> str:
+    """Save the tuned model with its grid, scores and best model. An earlier save at
+    ``path`` is replaced only with ``replace``; otherwise saving there fails."""
+    writer = tuned.write()
+    (writer.overwrite() if replace else writer).save(path)
     return path
 
 
