@@ -272,3 +272,27 @@ def test_encoded_stored_scores_decode_to_the_same_rows(spark, small_dir, folder)
         "show_id", "rating", "category", "prediction")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, store.stored_scores(spark, data_dir).collect()), key=repr)
+
+
+def test_preview_table_holds_the_batch_rows(spark, small_dir):
+    from collections import Counter
+
+    preview = scoring.preview_scores_memory_table(spark, small_dir).collect()
+    batch = scoring.batch_kid_safe_scores(spark, small_dir).collect()
+    assert Counter((r.show_id, r.category, r.rating, r.prediction) for r in preview) == Counter(
+        (r.show_id, r.category, r.rating, r.prediction) for r in batch)
+
+
+def test_fresh_catalog_stream_scores_the_merged_catalog(spark, small_dir):
+    from marquee.plans import catalog
+
+    merged_sql = catalog.MERGED_CATALOG_SQL
+    for name in ("show_catalog", "catalog_changes"):
+        merged_sql = merged_sql.replace(name, f"read_parquet('{small_dir}/{name}.parquet')")
+    merged = {r[0]: (r[3], r[4]) for r in duckdb.sql(merged_sql).fetchall()}
+    requested = set(table(small_dir, "show_requests").show_id.dropna().astype(int))
+    rows = scoring.score_with_fresh_catalog(spark, small_dir).collect()
+    assert {r.show_id: (r.category, r.rating) for r in rows} == {
+        k: v for k, v in merged.items() if k in requested}
+    near = [r for r in rows if abs(r.prediction - (1.0 if r.rating in KIDS else 0.0)) <= 0.05]
+    assert len(near) >= 0.95 * len(rows)
