@@ -6,13 +6,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.ratings import kid_safe_label
 from marquee.operators.keyed import KeyedTable, latest_per_key
 from marquee.operators.records import quarantine_reasons, replayed_batches, stored_state
+from marquee.operators.requests import distinct_requests_per_show
 from marquee.operators.routing import route_checked
 from marquee.session import run_folder
-from marquee.operators.requests import distinct_requests_per_show
 from marquee.sources.records import decode_records, encode_records, record_key_id
 from marquee.sources.tables import SCORES_DDL, read_table
 
@@ -36,10 +37,11 @@ def decode_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored score table, one row per show, in the declared column order."""
+    """The stored score table read with its declared schema: one row per show, the
+    declared columns in the declared order and types."""
     state = stored_state(records(spark, data_dir), SCORES_TABLE)
-    declared = [field.split()[0] for field in SCORES_DDL.split(",")]
-    return state.select(*declared)
+    declared = StructType.fromDDL(SCORES_DDL)
+    return state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def query_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
