@@ -296,3 +296,20 @@ def test_fresh_catalog_stream_scores_the_merged_catalog(spark, small_dir):
         k: v for k, v in merged.items() if k in requested}
     near = [r for r in rows if abs(r.prediction - (1.0 if r.rating in KIDS else 0.0)) <= 0.05]
     assert len(near) >= 0.95 * len(rows)
+
+
+def test_served_regression_solves_its_normal_equations(spark, small_dir):
+    """Ridge without intercept, standardized features and label:
+    ``(X'X / n + diag(reg * var(x) / sd(y))) w = X'y / n`` with population moments."""
+    from marquee.training.models import served_regression
+
+    saved = artifacts.kid_safe_artifacts(spark, small_dir)
+    frame = feature_frame(load_stages(saved.stages_path), artifacts.catalog(spark, small_dir))
+    rows = frame.select("features", "label").collect()
+    x = np.array([r.features.toArray() for r in rows])
+    y = np.array([r.label for r in rows])
+    n = len(y)
+    penalty = 0.01 * x.var(axis=0) / y.std()
+    w = np.linalg.solve(x.T @ x / n + np.diag(penalty), x.T @ y / n)
+    model = served_regression().fit(frame)
+    assert np.allclose(model.coefficients.toArray(), w, atol=1e-9)
