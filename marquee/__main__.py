@@ -1,7 +1,8 @@
-"""Command line: ``python -m marquee train ...`` and ``python -m marquee serve ...``.
+"""Command line: ``python -m marquee train|serve|compact ...``.
 
 ``train`` fits the feature stages on a catalog, tunes the kid-safe regression and saves
-both. ``serve`` runs the scoring stream until stopped. Paths may be on any file system
+both. ``serve`` runs the scoring stream until stopped. ``compact`` stores a keyed
+table's live rows as a base snapshot so later reads skip older writes. Paths may be on any file system
 Spark can reach; artifacts and checkpoints belong in a shared folder.
 """
 
@@ -32,6 +33,15 @@ def _serve(args: argparse.Namespace) -> None:
           max_files_per_trigger=args.max_files_per_trigger, compact_every=args.compact_every)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    from marquee.operators.keyed import KeyedTable
+
+    spark = build_session(args.master, app_name="marquee-compact")
+    table = KeyedTable(spark, args.table, key=args.key, ddl=args.ddl)
+    table.compact(args.through)
+    print(json.dumps({"table": args.table, "base": table.latest_base()}))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
     parser.add_argument("--master", default="local[*]")
@@ -58,6 +68,15 @@ def main(argv: list[str] | None = None) -> None:
                        help="compact the keyed table after this many micro-batches")
     serve.set_defaults(run=_serve)
 
+    compact = commands.add_parser("compact", help="store a keyed table's live rows as a base")
+    compact.add_argument("--table", required=True)
+    compact.add_argument("--through", type=int, required=True,
+                         help="the base covers writes up to this write id")
+    compact.add_argument("--key", default="show_id")
+    compact.add_argument("--ddl", default="show_id BIGINT, category STRING, rating STRING, "
+                                          "prediction DOUBLE")
+    compact.set_defaults(run=_compact)
+
     args = parser.parse_args(argv)
     args.run(args)
 
