@@ -20,3 +20,13 @@ def key_bucket(key: Column, buckets: int = 100) -> Column:
 def split_label(bucket: Column, train_share: int = 80) -> Column:
     """``train`` for buckets below ``train_share``, else ``validation``."""
     return F.when(bucket < F.lit(train_share), F.lit("train")).otherwise(F.lit("validation"))
+
+
+def random_split_label(seed: int, train_share: float = 0.8) -> Column:
+    """``train`` for a seeded random ``train_share`` of rows, else ``validation``.
+
+    Like a seeded random split, the draw depends on the rows' partitioning, so it is
+    repeatable only over the same input files and settings; prefer ``key_bucket``.
+    """
+    return F.when(F.rand(seed) < F.lit(train_share), F.lit("train")).otherwise(
+        F.lit("validation"))

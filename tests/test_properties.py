@@ -60,3 +60,14 @@ def test_key_bucket_matches_md5(spark, keys):
     frame = spark.createDataFrame([(k,) for k in keys], "k BIGINT")
     got = [r.b for r in frame.select(key_bucket(F.col("k")).alias("b")).collect()]
     assert got == [int(hashlib.md5(str(k).encode()).hexdigest()[:8], 16) % 100 for k in keys]
+
+
+def test_random_split_is_about_eighty_percent_and_repeatable(spark):
+    from marquee.functions.hashing import random_split_label
+
+    frame = spark.range(0, 20000, numPartitions=4)
+    first = frame.withColumn("split", random_split_label(seed=-1772833110))
+    counts = dict(first.groupBy("split").count().collect())
+    assert abs(counts["train"] / 20000 - 0.8) < 0.02
+    again = frame.withColumn("split", random_split_label(seed=-1772833110))
+    assert first.exceptAll(again).count() == 0
