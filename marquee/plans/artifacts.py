@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import lru_cache
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 
@@ -59,10 +59,12 @@ def fit_and_save(spark: SparkSession, data_dir: str, folder: str,
     estimator = linear_regression()
     # Saving the stages and tuning are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=1) as saver:
-        saving = saver.submit(save_stages, stages, f"{folder}/stages", replace)
+        saving = saver.submit(inheritable_thread_target(spark)(save_stages), stages,
+                              f"{folder}/stages", replace)
         tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
         stages_path = saving.result()
     model_path = save_tuned(tuned.model, f"{folder}/model", replace)
+    _LOADED[stages_path], _LOADED[model_path] = stages, tuned.model
     return KidSafeArtifacts(folder, stages_path, model_path, tuned)
 
 
@@ -74,16 +76,23 @@ def kid_safe_artifacts(spark: SparkSession, data_dir: str) -> KidSafeArtifacts:
     return _SAVED[key]
 
 
-@lru_cache(maxsize=16)
+# Saved artifacts by path. A saved folder is never rewritten in place, so the object
+# saved there, or loaded from there once, stands for it for the rest of the session.
+_LOADED: dict[str, object] = {}
+
+
 def load_saved_stages(path: str) -> PipelineModel:
-    """Saved stages, loaded once per path; a saved folder is never rewritten in place."""
-    return load_stages(path)
+    """Saved stages, loaded once per path."""
+    if path not in _LOADED:
+        _LOADED[path] = load_stages(path)
+    return _LOADED[path]
 
 
-@lru_cache(maxsize=16)
 def load_saved_model(path: str) -> TrainValidationSplitModel:
     """A saved tuned model, loaded once per path."""
-    return TrainValidationSplitModel.load(path)
+    if path not in _LOADED:
+        _LOADED[path] = TrainValidationSplitModel.load(path)
+    return _LOADED[path]
 
 
 def scored_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 ParamMap = dict
 from pyspark.ml.regression import LinearRegression
@@ -89,8 +89,10 @@ def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
             model = estimator.fit(train, params)
             return rmse(model.transform(valid), label, estimator.getPredictionCol())
 
+        # Candidate fits run side by side; each thread keeps the caller's job group,
+        # so the search is attributed and cancelled together with its caller.
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(score, grid))
+            scores = list(pool.map(inheritable_thread_target(frame.sparkSession)(score), grid))
         best = min(range(len(grid)),
                    key=lambda i: (math.inf if math.isnan(scores[i]) else scores[i], i))
         best_model = estimator.fit(frame, grid[best])
