@@ -52,13 +52,13 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(frame).select("show_id", "label", "prediction")
 
 
-def _per_category(scored: DataFrame, **model_values) -> DataFrame:
-    """Shows and kid-safe share per category, with the model's values for that category.
+def _per_category(scored: DataFrame, by: str = "category", **model_values) -> DataFrame:
+    """Shows and kid-safe share per value of ``by``, with the model's values for it.
 
-    A model on category indicators gives every show of a category the same values, so
-    any row's value is the category's; ``min`` picks one deterministically.
+    A model on the indicators of one column gives every show with the same value the
+    same outputs, so any row's value is the group's; ``min`` picks one deterministically.
     """
-    return scored.groupBy("category").agg(
+    return scored.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_shows"),
         F.avg("label").alias("kid_safe_share"),
         *[F.min(column).alias(name) for name, column in model_values.items()])
@@ -72,6 +72,41 @@ def kid_safe_regression_by_category(spark: SparkSession, data_dir: str) -> DataF
     return _per_category(model.transform(frame), prediction=F.col("prediction"))
 
 
+def rating_block_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served setting (ridge 0.01, no intercept, standardized) fitted on the rating
+    indicators alone, reported per rating value with its kid-safe share.
+
+    With one indicator block and no intercept the normal equations are diagonal, so each
+    rating's score has a closed form; it shows how much the served penalty shrinks a
+    rating's share. A null or unseen rating sets no indicator and scores 0.
+    """
+    frame = _features(spark, data_dir, extra=("rating_vec",))
+    model = served_regression(features_col="rating_vec").fit(frame)
+    return _per_category(model.transform(frame), by="rating", prediction=F.col("prediction"))
+
+
+# Closed form of the ridge on the rating block: per rating v with row share p and label
+# sum s_v over n rows, score = (s_v / n) / (p + 0.01 * p * (1 - p) / sd(label)).
+RATING_BLOCK_REGRESSION_SQL = """
+WITH labelled AS (
+  SELECT rating,
+         CASE WHEN rating IN ('G', 'TV-G', 'TV-Y', 'TV-Y7', 'TV-Y7-FV') THEN 1.0::DOUBLE
+              ELSE 0.0::DOUBLE END AS label
+  FROM show_catalog
+),
+totals AS (SELECT count(*) AS n, stddev_pop(label) AS sd FROM labelled),
+per_rating AS (
+  SELECT rating, count(*) AS n_shows, avg(label) AS kid_safe_share, sum(label) AS label_sum
+  FROM labelled GROUP BY rating
+)
+SELECT rating, n_shows, kid_safe_share,
+       CASE WHEN rating IS NULL THEN 0.0::DOUBLE
+            ELSE (label_sum / n) / (n_shows / n + 0.01 * (n_shows / n) * (1 - n_shows / n) / sd)
+       END AS prediction
+FROM per_rating CROSS JOIN totals
+"""
+
+
 @dataclass
 class LogisticArtifacts:
     model_path: str
