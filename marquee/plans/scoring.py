@@ -106,7 +106,7 @@ def enrich_requests_with_catalog(spark: SparkSession, data_dir: str) -> DataFram
     folder, file_glob = stream_location(spark, data_dir, "show_requests")
     requests = request_stream(spark, folder, file_glob=file_glob,
                               ddl="request_id BIGINT, show_id BIGINT")
-    enriched = enrich(requests, catalog(spark, data_dir)).select(
+    enriched = enrich(requests, catalog(spark, data_dir), salt_buckets=8).select(
         "request_id", "show_id", "category", "rating")
     return _drain_to_files(spark, enriched, "enriched-requests")
 

@@ -60,11 +60,28 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
-def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id") -> DataFrame:
+def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id",
+           salt_buckets: int | None = None,
+           max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Inner equi-join on ``key`` with one key column: null and unknown ids give no row,
-    repeated requests repeat. Without a hint Spark broadcasts the catalog only when
-    its size is under the broadcast threshold, and shuffles otherwise."""
-    return requests.join(catalog, on=[key], how="inner")
+    repeated requests repeat.
+
+    Without ``salt_buckets`` the choice is Spark's: it broadcasts the catalog by its
+    size estimate and otherwise shuffles, splitting skewed partitions with adaptive
+    execution. Streaming plans run without adaptive execution, so streaming callers pass
+    ``salt_buckets``: the catalog's rows are counted first and it is broadcast only when
+    that count is within ``max_broadcast_rows``; beyond it, each request gets a random
+    salt and each catalog row is repeated once per salt, so a show holding a third of
+    the requests is spread over ``salt_buckets`` tasks. Every request still meets exactly
+    one copy of its catalog row, so the result is the same either way.
+    """
+    if not salt_buckets:
+        return requests.join(catalog, on=[key], how="inner")
+    if catalog.count() <= max_broadcast_rows:
+        return requests.join(F.broadcast(catalog), on=[key], how="inner")
+    salted = requests.withColumn("_salt", F.floor(F.rand() * salt_buckets).cast("int"))
+    copies = catalog.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted.join(copies, on=[key, "_salt"], how="inner").drop("_salt")
 
 
 def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
@@ -117,12 +134,13 @@ def start_scoring_stream(requests: DataFrame, write_batch: Callable[[DataFrame,
 
 
 def start_memory_preview(requests: DataFrame, scored: DataFrame, table_name: str,
-                         checkpoint: str) -> StreamingQuery:
+                         checkpoint: str, salt_buckets: int = 8) -> StreamingQuery:
     """Stream every scored request into an in-session table named ``table_name``.
 
     Meant for previews and tests: the rows are held in the driver's memory.
     """
-    scored_requests = enrich(requests.select("show_id"), scored).select(*SCORE_COLUMNS)
+    scored_requests = enrich(requests.select("show_id"), scored,
+                             salt_buckets=salt_buckets).select(*SCORE_COLUMNS)
     return (scored_requests.writeStream.format("memory").queryName(table_name)
             .outputMode("append").option("checkpointLocation", checkpoint).start())
 

@@ -153,3 +153,22 @@ def test_service_scores_landed_files_until_stopped(spark, setup):
     assert stored.latest_base() == 3
     got = {r.show_id: tuple(r) for r in stored.read().collect()}
     assert got == {k: expected[k] for k in (1, 2, 3, 6)}
+
+
+def test_salted_enrichment_equals_the_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.streaming.scoring import enrich
+
+    # Made-up requests: show 1 holds a third of them; nulls and unknown ids included.
+    requests = spark.range(0, 3000, numPartitions=4).select(
+        F.col("id").alias("request_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 50 == 1, F.lit(None))
+        .otherwise(F.col("id") % 40 + 2).cast("bigint").alias("show_id"))
+    shows = spark.range(1, 30).select(F.col("id").alias("show_id"),
+                                      (F.col("id") * 0.25).alias("prediction"))
+    plain = sorted(map(tuple, enrich(requests, shows).collect()))
+    salted = enrich(requests, shows, salt_buckets=4, max_broadcast_rows=0)
+    assert sorted(map(tuple, salted.select(*enrich(requests, shows).columns).collect())) == plain
+    broadcast = enrich(requests, shows, salt_buckets=4)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
