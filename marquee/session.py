@@ -41,14 +41,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for artifacts: the session's checkpoint folder.
 
     It is read from the running context, then from the ``spark.checkpoint.dir``
-    setting. Only when neither is set is a local folder made and registered, as in
-    tests.
+    setting. Only when neither is set, and Spark runs in local mode, is a local folder
+    made and registered, as in tests; a cluster session without the setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_SETTING} to a folder every executor can reach; a "
+                "folder on this machine would not be shared with the cluster")
         configured = tempfile.mkdtemp(prefix="marquee-")
     spark.sparkContext.setCheckpointDir(configured)
     return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
