@@ -108,3 +108,21 @@ def test_read_prunes_writes_below_the_base(spark):
     plan = t.read()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "write_id" in plan
     assert content(t) == [(i, "x", float(i)) for i in range(4)]
+
+
+def test_compact_command(spark):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    t = table(spark)
+    t.upsert(rows(spark, A), 1)
+    t.upsert(rows(spark, B), 2)
+    done = subprocess.run(
+        [sys.executable, "-m", "marquee", "--master", "local[1]", "compact", "--table", t.path,
+         "--through", "2", "--ddl", DDL],
+        capture_output=True, text=True, timeout=300, check=True, cwd=os.getcwd())
+    assert json.loads(done.stdout.strip().splitlines()[-1])["base"] == 2
+    assert t.latest_base() == 2
+    assert content(t) == sorted([A[0], A[2]] + B)
