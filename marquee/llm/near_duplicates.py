@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.bit_filter import perhaps_in
 from marquee.llm.components import connected_components
 from marquee.llm.groups import (block_count, dealt_into_cells, lowest_connected, whole_cells)
 from marquee.llm.set_sketch import REGISTERS, likely_at_least, sketch
@@ -171,7 +172,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "set_hash", "cluster")
 
     members = stored(clusters.join(classes.drop("registers"), "set_hash"), "clusters")
-    texts = documents.select("doc_id", "text").join(members.select("set_hash", "doc_id"), "doc_id")
+    texts = perhaps_in(documents.select("doc_id", "text"), members).join(
+        members.select("set_hash", "doc_id"), "doc_id")
     cells = dealt_into_cells(
         members.drop("doc_id"), "cluster", "set_hash",
         block_count(CLUSTER_BLOCK, F.col("n_shingles"), CLUSTER_SHINGLES), texts.drop("doc_id"))
