@@ -18,9 +18,9 @@ def _train(args: argparse.Namespace) -> None:
     from marquee.plans.artifacts import fit_and_save
 
     spark = build_session(args.master, app_name="marquee-train")
-    saved = fit_and_save(spark, args.data_dir, args.out, replace=args.replace)
+    saved, tuned = fit_and_save(spark, args.data_dir, args.out, replace=args.replace)
     print(json.dumps({"stages": saved.stages_path, "model": saved.model_path,
-                      "validation_rmse": saved.tuned.rmse, "best": saved.tuned.best}))
+                      "validation_rmse": tuned.rmse, "best": tuned.best}))
 
 
 def _serve(args: argparse.Namespace) -> None:
@@ -44,7 +44,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default that of the submit command")
     commands = parser.add_subparsers(dest="command", required=True)
 
     train = commands.add_parser("train", help="fit feature stages and tune the regression")

@@ -20,15 +20,19 @@ NUMERIC_FEATURES = ("living_area", "lot_area", "overall_quality", "year_built",
 CODED_FEATURES = ("neighborhood", "garage_type")
 
 
-def fit_home_features(priced: DataFrame) -> PipelineModel:
-    """Vocabularies and encoders learnt on the training rows."""
+def fit_home_features(priced: DataFrame, every_value: bool = False) -> PipelineModel:
+    """Vocabularies and encoders learnt on the training rows.
+
+    With ``every_value`` no reference level is left out; penalized fits and those without an
+    intercept need that, as leaving one out would change their fitted values.
+    """
     vocabularies = fit_vocabularies(priced, list(CODED_FEATURES))
     null_counts = priced.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c)
                                for c in CODED_FEATURES]).first()
     stages = []
     for name in CODED_FEATURES:
         values = vocabularies[name]
-        if null_counts[name] == 0 and values:
+        if null_counts[name] == 0 and values and not every_value:
             values = values[:-1]
         stages.append(indexer(values, name, f"{name}_index"))
     stages.append(OneHotEncoder(inputCols=[f"{c}_index" for c in CODED_FEATURES],

@@ -11,9 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def key_bucket(key: Column, buckets: int = 100) -> Column:
-    """Bucket in ``0 .. buckets-1`` from the MD5 of the key's decimal text."""
-    digest_head = F.substring(F.md5(key.cast("string")), 1, 8)
+def key_bucket(key: Column, buckets: int = 100, seed: int | None = None) -> Column:
+    """Bucket in ``0 .. buckets-1`` from the MD5 of the key's decimal text.
+
+    A ``seed`` before the key draws other buckets, just as repeatably.
+    """
+    text = key.cast("string")
+    if seed is not None:
+        text = F.concat(F.lit(f"{seed}:"), text)
+    digest_head = F.substring(F.md5(text), 1, 8)
     return (F.conv(digest_head, 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 

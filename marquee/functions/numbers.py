@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Plain decimal or scientific notation: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. No spaces, suffixes, hex,
 # NaN or infinity spellings.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal_text(text: Column) -> Column:

@@ -1,31 +1,31 @@
 """A keyed table on Parquet: one live row per key, written in numbered writes.
 
-Every write lands in its own partition ``write_id=<n>``. Reading resolves each key
-to its row from the highest write id, and drops keys whose latest row is a
-deletion marker. This gives the four save modes of a keyed store:
+Every write lands in a folder of its own, ``write-<n>-<attempt>``. Reading resolves each
+key to its row from the highest write id (or the lowest, with ``keep="first"``), and drops
+keys whose row is a deletion marker. This gives the four save modes of a keyed store:
 
 * ``ignore``    the whole write is skipped when the table already exists;
 * ``error``     the write fails when the table exists, leaving it unchanged;
 * ``overwrite`` the write replaces the whole table;
 * ``append``    an upsert: a key written again replaces its stored row.
 
-Appends only add files, so writing the same write id again (a micro-batch replayed
-after a restart) adds identical rows, which resolve to the same live row: the table
-reads as it was. Resolution is a grouped maximum, which Spark combines map-side, so a
-key written in thousands of writes costs one partial aggregate per task, not one
-shuffled row per write.
-
-``compact(n)`` stores the live rows as a base snapshot in a new folder
-``_compacted/base-<n>-<tag>``; reads then take the newest committed base plus the
-writes after it, pruning older write partitions, so a long stream's reads stay
-proportional to the live rows. A base counts only once its job has committed, so a
-failed compaction is never read, and compacting an id already covered is a no-op.
-Nothing is deleted: older writes stay on storage until their owner removes them.
+A write repeated under the same id, such as a micro-batch replayed after a restart, is a new
+attempt and stands for the earlier ones, even if it is empty. Only folders whose job has
+committed count. Resolution is a grouped maximum, which Spark combines map-side, so a key
+written in thousands of writes costs one partial aggregate per task, not one shuffled row per
+write.
+
+``base-<n>-<attempt>`` folders hold the whole table as of write ``n``. ``compact(n)`` makes one
+from the live rows, ``overwrite`` from new ones. Reads open the newest base and the writes after
+it only. Nothing is deleted: older folders stay on storage until their owner removes them.
+
+A stream numbers its batches from 0 again whenever it gets a new checkpoint.
+``first_write_of(run)`` gives each run its own range of write ids after all earlier ones, and
+the same range again when the run resumes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +36,29 @@ from marquee.sources.tables import child_names
 
 WRITE_ID = "write_id"
 DELETED = "is_deleted"
-COMPACTED = "_compacted"
+WRITE = "write-"
 BASE = "base-"
+RUN = "run-"
 COMMITTED = "_SUCCESS"
 MODES = ("ignore", "error", "errorifexists", "overwrite", "append")
 
 
+class TableExistsError(Exception):
+    """A write that needs a new table found one."""
+
+
 class KeyedTable:
     """A table of rows addressed by ``key`` stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = "show_id",
-                 columns: Sequence[str] | None = None, ddl: str | None = None):
+                 columns: Sequence[str] | None = None, ddl: str | None = None,
+                 keep: str = "latest"):
         """``ddl`` declares the stored columns, so a table whose writes were all empty
-        still reads back (as no rows); without it the schema is taken from the files."""
+        still reads back (as no rows); without it the schema is taken from the files.
+        With ``keep="first"`` the first write of a key wins instead of the latest."""
+        if keep not in ("latest", "first"):
+            raise ValueError(f"keep must be 'latest' or 'first', got {keep!r}")
+        self.keep = keep
         self.spark = spark
         self.path = path
         self.key = key
@@ -72,8 +82,13 @@ class KeyedTable:
         if mode == "append":
             self.upsert(rows, write_id)
             return
-        (self._stamped(rows, write_id).write.mode(mode)
-         .partitionBy(WRITE_ID).parquet(self.path))
+        if mode == "overwrite":
+            newest = max([write_id - 1, *(number for number, _ in self._folders(WRITE, BASE))])
+            self._store(self._stamped(rows, newest + 1), BASE, newest + 1)
+        elif not self._folders(WRITE, BASE):
+            self._store(self._stamped(rows, write_id), WRITE, write_id)
+        elif mode != "ignore":
+            raise TableExistsError(self.path)
 
     def upsert(self, rows: DataFrame, write_id: int, deleted_keys: DataFrame | None = None) -> None:
         """Store ``rows`` as write ``write_id``; a key written again replaces its live row.
@@ -90,50 +105,77 @@ class KeyedTable:
             markers = markers.withColumn(DELETED, F.lit(True)).withColumn(
                 WRITE_ID, F.lit(int(write_id)).cast("bigint"))
             stamped = stamped.unionByName(markers.select(*stamped.columns))
-        stamped.write.mode("append").partitionBy(WRITE_ID).parquet(self.path)
+        self._store(stamped, WRITE, write_id)
+
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        """Write ``rows`` to a new folder, the next attempt at this number."""
+        started = [name for name in child_names(self.spark, self.path)
+                   if name.startswith(f"{kind}{int(number)}-")]
+        rows.write.parquet(f"{self.path}/{kind}{int(number)}-{len(started)}")
 
-    def _committed_bases(self) -> list[tuple[int, str]]:
-        """``(base id, folder)`` of every committed base snapshot (a listing, no job)."""
-        root = f"{self.path}/{COMPACTED}"
-        bases = []
-        for name in child_names(self.spark, root):
-            if name.startswith(BASE) and COMMITTED in child_names(self.spark, f"{root}/{name}"):
-                bases.append((int(name[len(BASE):].split("-", 1)[0]), f"{root}/{name}"))
-        return sorted(bases)
+    def _folders(self, *kinds: str, after: int = -1) -> list[tuple[int, str]]:
+        """Number and path of the last committed attempt of each write or base past ``after``.
+
+        The table's folder is listed once; only folders past ``after`` are looked into.
+        """
+        found: dict[tuple[str, int], list[int]] = {}
+        for name in child_names(self.spark, self.path):
+            kind, _, rest = name.partition("-")
+            if f"{kind}-" in kinds:
+                number, attempt = map(int, rest.split("-"))
+                if number > after:
+                    found.setdefault((f"{kind}-", number), []).append(attempt)
+        folders = []
+        for (kind, number), attempts in sorted(found.items(), key=lambda entry: entry[0][1]):
+            for attempt in sorted(attempts, reverse=True):
+                folder = f"{self.path}/{kind}{number}-{attempt}"
+                if COMMITTED in child_names(self.spark, folder):
+                    folders.append((number, folder))
+                    break
+        return folders
 
     def latest_base(self) -> int | None:
-        """Id of the newest committed base snapshot, if any."""
-        bases = self._committed_bases()
+        """Id of the newest committed base, if any."""
+        bases = self._folders(BASE)
         return bases[-1][0] if bases else None
 
     def compact(self, base_id: int) -> None:
         """Store the live rows as base ``base_id``; writes up to that id are no longer read."""
         latest = self.latest_base()
-        if latest is not None and latest >= base_id:
-            return
-        folder = f"{self.path}/{COMPACTED}/{BASE}{int(base_id)}-{uuid.uuid4().hex[:12]}"
-        self._stamped(self.read(), base_id).write.parquet(folder)
+        if latest is None or latest < base_id:
+            self._store(self._stamped(self.read(), base_id), BASE, base_id)
+
+    def first_write_of(self, run: str) -> int:
+        """The write id of batch 0 of a run, the same whenever the run resumes.
+
+        ``run`` names the run, as a stream's id does; letters, digits and ``-``.
+        """
+        for name in child_names(self.spark, self.path):
+            if name.startswith(RUN) and name.partition(".from-")[0] == f"{RUN}{run}":
+                return int(name.partition(".from-")[2])
+        first = 1 + max([-1, *(number for number, _ in self._folders(WRITE, BASE))])
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{RUN}{run}.from-{first}")
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
+        return first
 
     def _stored(self) -> DataFrame:
+        bases = self._folders(BASE)
+        base = bases[-1:]
+        paths = [path for _, path in base + self._folders(
+            WRITE, after=base[0][0] if base else -1)]
         reader = self.spark.read
         if self.ddl:
             reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
-        writes = reader.parquet(self.path)
-        bases = self._committed_bases()
-        if not bases:
-            return writes
-        base, folder = bases[-1]
-        snapshot = reader.parquet(folder)
-        return writes.where(F.col(WRITE_ID) > F.lit(base)).unionByName(
-            snapshot.select(*writes.columns))
+        return reader.parquet(*paths)
 
     def read(self) -> DataFrame:
-        """The live rows: per key, the row of the highest write id, unless it is a deletion."""
+        """The live rows: per key, the row of the write that counts, unless it is a deletion."""
         stored = self._stored()
         values = [c for c in stored.columns if c not in (self.key, WRITE_ID, DELETED)]
         if self.columns:
             values = [c for c in self.columns if c != self.key]
-        latest = F.max(F.struct(F.col(WRITE_ID), F.col(DELETED), *[F.col(c) for c in values]))
+        chosen = F.max if self.keep == "latest" else F.min
+        latest = chosen(F.struct(F.col(WRITE_ID), F.col(DELETED), *[F.col(c) for c in values]))
         resolved = stored.groupBy(self.key).agg(latest.alias("_latest"))
         return (resolved.where(~F.col(f"_latest.{DELETED}"))
                 .select(self.key, *[F.col(f"_latest.{c}").alias(c) for c in values]))

@@ -1,40 +1,37 @@
-"""Fitted feature stages and the tuned kid-safe model, saved once per session and data folder.
+"""Feature stages and tuned kid-safe model of a catalog, saved at a named place.
 
-Scoring jobs load the saved artifacts from the shared folder, the way a separate
-serving job would. Within one session the artifacts for a data folder are fitted
-and saved once and reused by later jobs.
+Jobs load both from the shared folder, the way a separate serving job would. They are fitted
+again, and replace the earlier save, whenever the catalog's rows have changed; each job checks
+that first.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import zlib
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import TrainValidationSplitModel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.features.kid_safe import feature_frame, fit_feature_stages, load_stages, save_stages
 from marquee.functions.hashing import key_bucket, split_label
-from marquee.session import run_folder
+from marquee.session import run_folder, shared_root
 from marquee.sources.tables import CATALOG_DDL, read_table
 from marquee.streaming.scoring import score_catalog
 from marquee.training.tuning import Tuned, linear_regression, penalty_grid, save_tuned, tune
 
+SPLIT_SEED = 20260302
+
+# Which rows each save of this session was fitted on: their number and combined hashes.
+_FITTED_ON: dict[str, tuple] = {}
+
 
 @dataclass
 class KidSafeArtifacts:
-    folder: str
     stages_path: str
     model_path: str
-    tuned: Tuned
-    scored_path: str | None = None
-
-
-_SAVED: dict[tuple[str, str], KidSafeArtifacts] = {}
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,63 +45,81 @@ def with_split(frame: DataFrame, key: str = "show_id") -> DataFrame:
     return frame.withColumn("bucket", bucket).withColumn("split", split_label(F.col("bucket")))
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, folder: str,
-                 replace: bool = False) -> KidSafeArtifacts:
-    """Fit the feature stages on the catalog, tune the regression over the twelve
-    settings, refit the best on all rows, and save both under ``folder``; earlier saves
-    there are replaced only with ``replace``."""
-    shows = catalog(spark, data_dir)
-    stages = fit_feature_stages(shows)
-    frame = with_split(feature_frame(stages, shows))
+def _rows_of(shows: DataFrame) -> tuple:
+    row = F.xxhash64(*shows.columns)
+    return tuple(shows.agg(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first())
+
+
+def _place(spark: SparkSession, data_dir: str) -> str:
+    return f"{shared_root(spark)}/marquee/kid-safe-{zlib.crc32(data_dir.encode()):08x}"
+
+
+def tune_kid_safe(stages: PipelineModel, shows: DataFrame) -> Tuned:
+    """Tune the regression over the twelve settings on a seeded random 80% of the shows, and
+    refit the best on all of them."""
+    bucket = key_bucket(F.col("show_id"), seed=SPLIT_SEED)
+    frame = feature_frame(stages, shows).withColumn("split", split_label(bucket))
     estimator = linear_regression()
-    # Saving the stages and tuning are independent jobs; run them side by side.
-    with ThreadPoolExecutor(max_workers=1) as saver:
-        saving = saver.submit(inheritable_thread_target(spark)(save_stages), stages,
-                              f"{folder}/stages", replace)
-        tuned = tune(frame, estimator, penalty_grid(estimator), parallelism=4)
-        stages_path = saving.result()
-    model_path = save_tuned(tuned.model, f"{folder}/model", replace)
-    _LOADED[stages_path], _LOADED[model_path] = stages, tuned.model
-    return KidSafeArtifacts(folder, stages_path, model_path, tuned)
+    return tune(frame, estimator, penalty_grid(estimator), parallelism=4)
 
 
-def kid_safe_artifacts(spark: SparkSession, data_dir: str) -> KidSafeArtifacts:
-    """Saved stages and tuned model for ``data_dir``, fitted on first use in this session."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _SAVED:
-        _SAVED[key] = fit_and_save(spark, data_dir, run_folder(spark, "kid-safe"))
-    return _SAVED[key]
+def save_kid_safe_stages(spark: SparkSession, data_dir: str) -> str:
+    """Fit the feature stages on the catalog as it is now and save them, replacing the save
+    of this session; returns the path."""
+    shows, path = catalog(spark, data_dir), f"{_place(spark, data_dir)}/stages"
+    state = _rows_of(shows)
+    save_stages(fit_feature_stages(shows), path, replace=True)
+    _FITTED_ON[path] = state
+    return path
 
 
-# Saved artifacts by path. A saved folder is never rewritten in place, so the object
-# saved there, or loaded from there once, stands for it for the rest of the session.
-_LOADED: dict[str, object] = {}
+def kid_safe_stages(spark: SparkSession, data_dir: str) -> str:
+    """Path of saved stages that fit the catalog's current rows."""
+    path = f"{_place(spark, data_dir)}/stages"
+    if _FITTED_ON.get(path) != _rows_of(catalog(spark, data_dir)):
+        save_kid_safe_stages(spark, data_dir)
+    return path
 
 
-def load_saved_stages(path: str) -> PipelineModel:
-    """Saved stages, loaded once per path."""
-    if path not in _LOADED:
-        _LOADED[path] = load_stages(path)
-    return _LOADED[path]
+def save_kid_safe_model(spark: SparkSession, data_dir: str) -> Tuned:
+    """Tune the regression on the catalog as it is now and save it, replacing the save of
+    this session."""
+    stages_path = kid_safe_stages(spark, data_dir)
+    tuned = tune_kid_safe(load_stages(stages_path), catalog(spark, data_dir))
+    path = save_tuned(tuned.model, f"{_place(spark, data_dir)}/model", replace=True)
+    _FITTED_ON[path] = _FITTED_ON[stages_path]
+    return tuned
 
 
-def load_saved_model(path: str) -> TrainValidationSplitModel:
-    """A saved tuned model, loaded once per path."""
-    if path not in _LOADED:
-        _LOADED[path] = TrainValidationSplitModel.load(path)
-    return _LOADED[path]
+def kid_safe_artifacts(spark: SparkSession, data_dir: str) -> KidSafeArtifacts:
+    """Paths of saved stages and tuned model that fit the catalog's current rows."""
+    stages_path = kid_safe_stages(spark, data_dir)
+    model_path = f"{_place(spark, data_dir)}/model"
+    if _FITTED_ON.get(model_path) != _FITTED_ON[stages_path]:
+        save_kid_safe_model(spark, data_dir)
+    return KidSafeArtifacts(stages_path, model_path)
 
 
-def scored_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog show scored once with the saved stages and model, stored next to them.
+def fit_and_save(spark: SparkSession, data_dir: str, folder: str,
+                 replace: bool = False) -> tuple[KidSafeArtifacts, Tuned]:
+    """Fit stages and tuned model on the catalog and save both under ``folder``; earlier saves
+    there are replaced only with ``replace``."""
+    shows = catalog(spark, data_dir)
+    stages = fit_feature_stages(shows)
+    tuned = tune_kid_safe(stages, shows)
+    return KidSafeArtifacts(save_stages(stages, f"{folder}/stages", replace),
+                            save_tuned(tuned.model, f"{folder}/model", replace)), tuned
+
 
-    The stored table is the catalog snapshot's scores; every snapshot job of the session
-    joins requests to it instead of featurizing again.
-    """
+def saved_scoring(spark: SparkSession,
+                  data_dir: str) -> tuple[PipelineModel, TrainValidationSplitModel]:
+    """The saved stages and tuned model, loaded from the shared folder."""
     saved = kid_safe_artifacts(spark, data_dir)
-    if saved.scored_path is None:
-        path = f"{saved.folder}/scored_catalog"
-        score_catalog(load_saved_stages(saved.stages_path), load_saved_model(saved.model_path),
-                      catalog(spark, data_dir), path)
-        saved.scored_path = path
-    return spark.read.parquet(saved.scored_path)
+    return load_stages(saved.stages_path), TrainValidationSplitModel.load(saved.model_path)
+
+
+def scored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog show scored once with the saved stages and model, stored as a table."""
+    stages, model = saved_scoring(spark, data_dir)
+    return score_catalog(stages, model, catalog(spark, data_dir),
+                         f"{run_folder(spark, 'scored')}/catalog")

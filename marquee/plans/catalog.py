@@ -67,10 +67,10 @@ def check_catalog(shows: DataFrame, codes: DataFrame) -> DataFrame:
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows the model cannot use, with the first failing reason. Failing rows go
     to a quarantine table and passing rows, unchanged, to a validated table."""
-    shows = read_table(spark, data_dir, "show_catalog").select("show_id", "category", "rating")
+    shows = read_table(spark, data_dir, "show_catalog")
     checked = check_catalog(shows, read_table(spark, data_dir, "rating_codes"))
     _, failing = route_checked(checked, f"{run_folder(spark, 'catalog-check')}/rows")
-    return failing
+    return failing.select("show_id", "category", "rating", "reason")
 
 
 def category_rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marquee.features.kid_safe import (
 from marquee.features.stages import BinaryLabel, ValueSetClassifier
 from marquee.features.vocabulary import distinct_values, fit_vocabularies, indexer, vocabulary_rows
 from marquee.functions.ratings import KIDS_RATING_POSITIONS, MOST_VIEWERS_RATING_POSITIONS
-from marquee.plans.artifacts import catalog, kid_safe_artifacts, load_saved_stages, with_split
+from marquee.plans.artifacts import catalog, kid_safe_stages, save_kid_safe_stages, with_split
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def classify_rating_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stages_for(spark: SparkSession, data_dir: str):
-    return load_saved_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    return load_stages(kid_safe_stages(spark, data_dir))
 
 
 def one_hot_catalog_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +92,15 @@ def assemble_show_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_kid_safe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature frame of the catalog from the fitted and saved feature stages.
-
-    The stages are fitted on the catalog and saved once per session and data folder
-    (together with the tuned model); later jobs load them from the save.
-    """
-    stages = _stages_for(spark, data_dir)
+    """Fit the feature stages on the catalog, save them in place of earlier ones, and return
+    the feature frame that the saved stages give."""
+    stages = load_stages(save_kid_safe_stages(spark, data_dir))
     return as_arrays(feature_frame(stages, catalog(spark, data_dir)), ["features"])
 
 
 def apply_saved_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved stages reloaded from the shared folder and applied to catalog upserts."""
-    stages = load_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    stages = load_stages(kid_safe_stages(spark, data_dir))
     upserts = (read_table(spark, data_dir, "catalog_changes")
                .where(F.lower(F.col("op")) == "upsert")
                .select("change_id", "show_id", "category", "rating"))

@@ -3,8 +3,6 @@ per-category regression, logistic classification, clustering and silhouette."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import TrainValidationSplitModel
@@ -12,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.features.kid_safe import feature_frame, load_stages
-from marquee.plans.artifacts import catalog, kid_safe_artifacts, load_saved_stages
+from marquee.plans.artifacts import (catalog, kid_safe_artifacts, kid_safe_stages,
+                                     save_kid_safe_model)
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 from marquee.training.models import (
@@ -25,7 +24,7 @@ from marquee.training.models import (
 
 
 def _features(spark: SparkSession, data_dir: str, extra=("category_vec",)) -> DataFrame:
-    stages = load_saved_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    stages = load_stages(kid_safe_stages(spark, data_dir))
     frame = stages.transform(catalog(spark, data_dir))
     return frame.select("show_id", "category", "rating", "rating_class", "label", "features",
                         *extra)
@@ -33,7 +32,7 @@ def _features(spark: SparkSession, data_dir: str, extra=("category_vec",)) -> Da
 
 def tune_kid_safe_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of the twelve settings; the best is refitted on all rows and saved."""
-    return kid_safe_artifacts(spark, data_dir).tuned.metrics(spark)
+    return save_kid_safe_model(spark, data_dir).metrics(spark)
 
 
 def fit_kid_safe_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,40 +106,29 @@ FROM per_rating CROSS JOIN totals
 """
 
 
-@dataclass
-class LogisticArtifacts:
-    model_path: str
-
-
-_LOGISTIC: dict[tuple[str, str], LogisticArtifacts] = {}
-
-
-def _fit_logistic(spark: SparkSession, data_dir: str) -> tuple[LogisticArtifacts, DataFrame]:
+def fit_logistic(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Fit the logistic regression on the catalog and save it; returns its path and the scores."""
     frame = _features(spark, data_dir)
     model = unpenalized_logistic("category_vec").fit(frame)
     path = f"{run_folder(spark, 'logistic')}/model"
     model.write().save(path)
-    saved = LogisticArtifacts(path)
-    _LOGISTIC[(spark.sparkContext.applicationId, data_dir)] = saved
-    return saved, model.transform(frame)
+    return path, model.transform(frame)
 
 
 def logistic_kid_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the kid-safe label on category indicators, saved, and
     reported per category with its kid-safe share, probability and class."""
-    _, scored = _fit_logistic(spark, data_dir)
+    _, scored = fit_logistic(spark, data_dir)
     return _per_category(scored, probability=vector_to_array("probability")[1],
                          prediction=F.col("prediction"))
 
 
 def reload_and_predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved logistic model reloaded and applied to every requested catalog show."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    saved = _LOGISTIC.get(key) or _fit_logistic(spark, data_dir)[0]
-    model = LogisticRegressionModel.load(saved.model_path)
+    model = LogisticRegressionModel.load(fit_logistic(spark, data_dir)[0])
     requested = (read_table(spark, data_dir, "show_requests", "show_id BIGINT")
                  .where(F.col("show_id").isNotNull()).distinct())
-    stages = load_stages(kid_safe_artifacts(spark, data_dir).stages_path)
+    stages = load_stages(kid_safe_stages(spark, data_dir))
     shows = catalog(spark, data_dir).join(requested, on="show_id", how="left_semi")
     scored = model.transform(stages.transform(shows))
     return scored.select("show_id", "category",

@@ -6,20 +6,12 @@ before any stream starts, and score each show once.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.changes import apply_changes, changed_keys
 from marquee.operators.keyed import KeyedTable
-from marquee.plans.artifacts import (
-    catalog,
-    kid_safe_artifacts,
-    load_saved_model,
-    load_saved_stages,
-    scored_catalog_snapshot,
-)
+from marquee.plans.artifacts import catalog, saved_scoring, scored_catalog
 from marquee.plans.store import stored_scores
 from marquee.session import run_folder
 from marquee.sources.tables import read_table, stream_location
@@ -29,32 +21,12 @@ from marquee.streaming.scoring import (
     enrich,
     keyed_batch_writer,
     request_stream,
-    score_catalog,
     score_shows,
     start_file_sink,
-    start_memory_preview,
     start_scoring_stream,
 )
 
 
-def saved_scoring(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainValidationSplitModel]:
-    """The saved stages and tuned model, loaded from the shared folder."""
-    saved = kid_safe_artifacts(spark, data_dir)
-    return load_saved_stages(saved.stages_path), load_saved_model(saved.model_path)
-
-
-def scored_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every catalog show scored once with the saved stages and model.
-
-    Without ``folder`` the session's stored snapshot scores are reused; with it, the
-    scores are computed again and stored under ``folder``.
-    """
-    if folder is None:
-        return scored_catalog_snapshot(spark, data_dir)
-    stages, model = saved_scoring(spark, data_dir)
-    return score_catalog(stages, model, catalog(spark, data_dir), f"{folder}/scored_catalog")
-
-
 def requests_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log as a stream with the declared ``show_id BIGINT`` schema."""
     folder, file_glob = stream_location(spark, data_dir, "show_requests")
@@ -106,22 +78,20 @@ def enrich_requests_with_catalog(spark: SparkSession, data_dir: str) -> DataFram
     folder, file_glob = stream_location(spark, data_dir, "show_requests")
     requests = request_stream(spark, folder, file_glob=file_glob,
                               ddl="request_id BIGINT, show_id BIGINT")
-    enriched = enrich(requests, catalog(spark, data_dir), salt_buckets=8).select(
+    enriched = enrich(requests, catalog(spark, data_dir)).select(
         "request_id", "show_id", "category", "rating")
     return _drain_to_files(spark, enriched, "enriched-requests")
 
 
 def preview_scores_memory_table(spark: SparkSession, data_dir: str,
                                 table_name: str = "scored_requests_preview") -> DataFrame:
-    """Every scored request streamed into a named in-session table (for previews and tests)."""
-    folder = run_folder(spark, "preview")
-    scored = scored_catalog(spark, data_dir)
-    query = start_memory_preview(requests_as_stream(spark, data_dir), scored, table_name,
-                                 f"{folder}/checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """Every scored request, streamed into a table with this name in the session.
+
+    The rows lie in files of the shared folder; the name is a view of them.
+    """
+    scored = enrich(requests_as_stream(spark, data_dir), scored_catalog(spark, data_dir))
+    rows = _drain_to_files(spark, scored.select(*SCORE_COLUMNS), "preview")
+    rows.createOrReplaceTempView(table_name)
     return spark.table(table_name)
 
 

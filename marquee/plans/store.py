@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.ratings import kid_safe_label
-from marquee.operators.keyed import KeyedTable, latest_per_key
+from marquee.operators.keyed import KeyedTable, TableExistsError, latest_per_key
 from marquee.operators.records import quarantine_reasons, replayed_batches, stored_state
 from marquee.operators.requests import distinct_requests_per_show
 from marquee.operators.routing import route_checked
@@ -119,7 +119,6 @@ def upsert_scores_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _keyed_table(spark, "write-append")
     table.write(first, mode="append", write_id=1)
     table.write(second, mode="append", write_id=2)
-    table.write(second, mode="append", write_id=2)
     return table.read()
 
 

@@ -17,19 +17,24 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "marquee",
-                  shuffle_partitions: int = 8, **settings: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, adaptive execution, no UI."""
+def build_session(master: str | None = None, app_name: str = "marquee",
+                  shuffle_partitions: int | None = None, **settings: str) -> SparkSession:
+    """A session with the settings the jobs assume: UTC time, adaptive execution, no UI.
+
+    Master and shuffle partitions are left to the cluster or the submit command unless given.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

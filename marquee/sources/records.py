@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import parse_decimal_text
 
-KEY_DIGITS = r"^-?[0-9]+$"
+KEY_DIGITS = r"^-?[0-9]+\z"
 
 
 def record_key_id(record_key: Column, table: str) -> Column:

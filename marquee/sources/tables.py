@@ -50,16 +50,20 @@ TABLE_DDLS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir``: one Parquet file or folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, suffix: str = "parquet") -> str:
+    """Location of table ``name`` under ``data_dir``: one file or folder."""
+    return f"{data_dir.rstrip('/')}/{name}.{suffix}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               ddl: str | None = None) -> DataFrame:
-    """Read table ``name`` with a declared schema (its full one unless ``ddl`` is given)."""
+               ddl: str | None = None, source_format: str = "parquet") -> DataFrame:
+    """Read table ``name`` with a declared schema (its full one unless ``ddl`` is given).
+
+    The files, named after the table and ``source_format``, can be in any format that Spark reads.
+    """
     schema = ddl or TABLE_DDLS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spark.read.schema(schema).format(source_format).load(
+        table_path(data_dir, name, source_format))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -47,7 +47,8 @@ def score_catalog(stages: PipelineModel, model: Transformer, catalog: DataFrame,
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    ddl: str = REQUEST_STREAM_DDL,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   source_format: str = "parquet") -> DataFrame:
     """Request files landing in ``folder`` as a stream, read with a declared schema.
 
     No time column, watermark or deduplication is applied.
@@ -57,31 +58,17 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.format(source_format).load(folder)
 
 
-def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id",
-           salt_buckets: int | None = None,
-           max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id") -> DataFrame:
     """Inner equi-join on ``key`` with one key column: null and unknown ids give no row,
     repeated requests repeat.
 
-    Without ``salt_buckets`` the choice is Spark's: it broadcasts the catalog by its
-    size estimate and otherwise shuffles, splitting skewed partitions with adaptive
-    execution. Streaming plans run without adaptive execution, so streaming callers pass
-    ``salt_buckets``: the catalog's rows are counted first and it is broadcast only when
-    that count is within ``max_broadcast_rows``; beyond it, each request gets a random
-    salt and each catalog row is repeated once per salt, so a show holding a third of
-    the requests is spread over ``salt_buckets`` tasks. Every request still meets exactly
-    one copy of its catalog row, so the result is the same either way.
+    Spark picks the join by the sizes it finds, and adaptive execution splits the partition
+    of a show that holds a large share of the requests, in batch and in streams.
     """
-    if not salt_buckets:
-        return requests.join(catalog, on=[key], how="inner")
-    if catalog.count() <= max_broadcast_rows:
-        return requests.join(F.broadcast(catalog), on=[key], how="inner")
-    salted = requests.withColumn("_salt", F.floor(F.rand() * salt_buckets).cast("int"))
-    copies = catalog.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted.join(copies, on=[key, "_salt"], how="inner").drop("_salt")
+    return requests.join(catalog, on=[key], how="inner")
 
 
 def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
@@ -89,7 +76,10 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
                        stages: PipelineModel | None = None,
                        model: Transformer | None = None,
                        compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that upserts a micro-batch's scores under its batch id.
+    """The ``foreachBatch`` function that upserts a micro-batch's scores.
+
+    Batch ids count from the table's first write id for the stream, so the scores of a stream
+    with a new checkpoint come after those stored before, and a replayed batch replaces itself.
 
     Pass ``scored`` (a scored catalog snapshot), or ``load_catalog`` with ``stages``
     and ``model`` to read and score the requested part of the catalog per batch:
@@ -101,14 +91,16 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
         raise ValueError("give a scored catalog, or a catalog loader with stages and model")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_id = batch_id + (table.first_write_of(run) if run else 0)
         ids = batch.where(F.col("show_id").isNotNull()).select("show_id").distinct()
         if scored is not None:
             rows = ids.join(scored, on="show_id", how="inner")
         else:
             rows = score_shows(stages, model, load_catalog(ids))
-        table.upsert(rows.select(*SCORE_COLUMNS), write_id=batch_id)
+        table.upsert(rows.select(*SCORE_COLUMNS), write_id=write_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(batch_id)
+            table.compact(write_id)
 
     return write_batch
 
@@ -133,18 +125,6 @@ def start_scoring_stream(requests: DataFrame, write_batch: Callable[[DataFrame,
     return writer.start()
 
 
-def start_memory_preview(requests: DataFrame, scored: DataFrame, table_name: str,
-                         checkpoint: str, salt_buckets: int = 8) -> StreamingQuery:
-    """Stream every scored request into an in-session table named ``table_name``.
-
-    Meant for previews and tests: the rows are held in the driver's memory.
-    """
-    scored_requests = enrich(requests.select("show_id"), scored,
-                             salt_buckets=salt_buckets).select(*SCORE_COLUMNS)
-    return (scored_requests.writeStream.format("memory").queryName(table_name)
-            .outputMode("append").option("checkpointLocation", checkpoint).start())
-
-
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Write a stream's rows to Parquet at ``path`` exactly once (the sink keeps a commit log)."""

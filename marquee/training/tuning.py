@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 ParamMap = dict
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,16 @@ METRICS_DDL = ("reg_param DOUBLE, elastic_net_param DOUBLE, fit_intercept BOOLEA
                "validation_rmse DOUBLE, is_best BOOLEAN")
 
 
+WEIGHT = "weight"
+
+
 def linear_regression(features_col: str = "features", label_col: str = "label",
-                      max_iter: int = 10) -> LinearRegression:
-    """Squared-error linear regression, features standardized, tolerance 1e-6."""
+                      max_iter: int = 10, tol: float = 1e-6,
+                      solver: str = "auto") -> LinearRegression:
+    """Squared-error linear regression of weighted rows, features standardized."""
     return LinearRegression(featuresCol=features_col, labelCol=label_col, maxIter=max_iter,
-                            tol=1e-6, standardization=True, loss="squaredError")
+                            tol=tol, standardization=True, loss="squaredError", solver=solver,
+                            weightCol=WEIGHT)
 
 
 def penalty_grid(estimator: LinearRegression, reg_params=REG_PARAMS,
@@ -69,24 +74,33 @@ class Tuned:
 
 def rmse(predictions: DataFrame, label_col: str = "label",
          prediction_col: str = "prediction") -> float:
-    return RegressionEvaluator(metricName="rmse", labelCol=label_col,
+    return RegressionEvaluator(metricName="rmse", labelCol=label_col, weightCol=WEIGHT,
                                predictionCol=prediction_col).evaluate(predictions)
 
 
 def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
-         split_col: str = "split", parallelism: int = 2) -> Tuned:
+         split_col: str = "split", parallelism: int = 2, converged: bool = False) -> Tuned:
     """Fit every setting on ``split_col == 'train'``, score on ``'validation'``, refit the best.
 
-    The frame is persisted for the search and released after the refit.
+    Rows with equal features and label become one row with their number as weight, which
+    changes no result. These are persisted for the search and released after the refit.
+    With ``converged``, a fit that runs out of iterations is an error.
     """
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame = frame.groupBy(estimator.getFeaturesCol(), estimator.getLabelCol(), split_col).agg(
+        F.count("*").cast("double").alias(WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = frame.where(F.col(split_col) == "train")
         valid = frame.where(F.col(split_col) == "validation")
         label = estimator.getLabelCol()
 
+        def fitted(rows: DataFrame, params: ParamMap) -> LinearRegressionModel:
+            model = estimator.fit(rows, params)
+            if converged and model.summary.totalIterations >= estimator.getMaxIter():
+                raise RuntimeError(f"no convergence within {estimator.getMaxIter()} iterations")
+            return model
+
         def score(params: ParamMap) -> float:
-            model = estimator.fit(train, params)
+            model = fitted(train, params)
             return rmse(model.transform(valid), label, estimator.getPredictionCol())
 
         # Candidate fits run side by side; each thread keeps the caller's job group,
@@ -95,7 +109,7 @@ def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
             scores = list(pool.map(inheritable_thread_target(frame.sparkSession)(score), grid))
         best = min(range(len(grid)),
                    key=lambda i: (math.inf if math.isnan(scores[i]) else scores[i], i))
-        best_model = estimator.fit(frame, grid[best])
+        best_model = fitted(frame, grid[best])
     finally:
         frame.unpersist()
     tuned = TrainValidationSplitModel(best_model, validationMetrics=scores)
@@ -111,7 +125,3 @@ def save_tuned(tuned: TrainValidationSplitModel, path: str, replace: bool = Fals
     writer = tuned.write()
     (writer.overwrite() if replace else writer).save(path)
     return path
-
-
-def load_tuned(path: str) -> TrainValidationSplitModel:
-    return TrainValidationSplitModel.load(path)

@@ -100,14 +100,44 @@ def test_compaction_keeps_the_live_rows_and_ignores_replays(spark):
     assert content(t) == sorted([A[0], (2, "Later", 0.7), B[1], (5, None, None)])
 
 
-def test_read_prunes_writes_below_the_base(spark):
+def test_reads_open_only_the_base_and_later_writes(spark):
     t = table(spark)
     for write_id in range(4):
         t.upsert(rows(spark, [(write_id, "x", float(write_id))]), write_id)
     t.compact(3)
-    plan = t.read()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "write_id" in plan
-    assert content(t) == [(i, "x", float(i)) for i in range(4)]
+    t.upsert(rows(spark, [(9, "y", 9.0)]), 4)
+    opened = {path.rsplit("/", 2)[1] for path in t.read().inputFiles()}
+    assert opened == {"base-3-0", "write-4-0"}
+    assert content(t) == [(i, "x", float(i)) for i in range(4)] + [(9, "y", 9.0)]
+
+
+def test_a_replay_stands_for_the_earlier_attempt(spark):
+    t = table(spark)
+    t.upsert(rows(spark, A), 1)
+    t.upsert(rows(spark, [(2, "Westerns", 0.9)]), 2)
+    t.upsert(rows(spark, [(2, "Dramas", 0.1)]), 2)
+    assert content(t) == sorted([A[0], (2, "Dramas", 0.1), A[2]])
+    t.upsert(rows(spark, []), 2)
+    assert content(t) == sorted(A)
+
+
+def test_overwrite_under_dynamic_partition_mode(spark):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        t = table(spark)
+        t.write(rows(spark, A), "append", 5)
+        t.write(rows(spark, B), "overwrite", 1)
+        assert content(t) == sorted(B)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_first_write_of_a_key_can_win(spark):
+    t = table(spark)
+    t.upsert(rows(spark, A), 1)
+    t.upsert(rows(spark, B), 2)
+    first = KeyedTable(spark, t.path, ddl=DDL, keep="first")
+    assert content(first) == sorted(A + B[1:])
 
 
 def test_compact_command(spark):

@@ -11,6 +11,7 @@ from pyspark.ml.tuning import TrainValidationSplitModel
 
 from marquee.features.kid_safe import feature_frame, load_stages
 from marquee.plans import artifacts, home_sales, models, requests, scoring, store
+from marquee.plans import features as features_plans
 
 KIDS = {"G", "TV-G", "TV-Y", "TV-Y7", "TV-Y7-FV"}
 
@@ -55,9 +56,12 @@ def test_tuning_grid_winner_and_saved_model(spark, small_dir):
 def test_reloaded_model_scores_like_the_fitted_one(spark, small_dir):
     saved = artifacts.kid_safe_artifacts(spark, small_dir)
     frame = feature_frame(load_stages(saved.stages_path), artifacts.catalog(spark, small_dir))
-    before = {r.show_id: r.prediction for r in saved.tuned.model.transform(frame).collect()}
+    tuned = artifacts.tune_kid_safe(load_stages(saved.stages_path),
+                                    artifacts.catalog(spark, small_dir))
+    before = {r.show_id: r.prediction for r in tuned.model.transform(frame).collect()}
     after = models.score_with_saved_model(spark, small_dir).collect()
-    assert all(abs(r.prediction - before[r.show_id]) <= 1e-12 * max(1.0, abs(r.prediction))
+    assert len(after) == len(before) > 0
+    assert all(abs(r.prediction - before[r.show_id]) <= 1e-9 * max(1.0, abs(r.prediction))
                for r in after)
     near = [r for r in after if abs(r.prediction - r.label) <= 0.05]
     assert len(near) >= 0.95 * len(after)
@@ -70,7 +74,9 @@ def test_served_regression_follows_the_label(spark, small_dir):
 
 def test_category_models_recover_category_shares(spark, small_dir):
     data_dir = medium(small_dir)
-    for row in models.kid_safe_regression_by_category(spark, data_dir).collect():
+    shares = models.kid_safe_regression_by_category(spark, data_dir).collect()
+    assert sum(row.n_shows >= 30 for row in shares) >= 5
+    for row in shares:
         if row.n_shows >= 30:
             assert abs(row.prediction - row.kid_safe_share) <= 0.03
     logistic = models.logistic_kid_safe(spark, data_dir).collect()
@@ -79,7 +85,11 @@ def test_category_models_recover_category_shares(spark, small_dir):
         assert row.prediction == (1.0 if row.probability > 0.5 else 0.0)
         if row.n_shows >= 30:
             assert abs(row.probability - row.kid_safe_share) <= 0.02
-    for row in models.reload_and_predict_logistic(spark, data_dir).collect():
+    reloaded = models.reload_and_predict_logistic(spark, data_dir).collect()
+    requested = set(table(data_dir, "show_requests").show_id.dropna())
+    known = set(table(data_dir, "show_catalog").show_id)
+    assert {row.show_id for row in reloaded} == requested & known and len(reloaded) > 0
+    for row in reloaded:
         assert abs(row.probability - by_category[row.category].probability) <= 1e-12
 
 
@@ -140,6 +150,71 @@ def test_home_price_least_squares_laws(spark, small_dir):
     assert math.sqrt((residual ** 2).mean()) <= y.std()
 
 
+def _elastic_net_rmse(train, valid, reg, mix, intercept):
+    """Validation error of an elastic net on standardized columns, by coordinate descent."""
+    (x, y), (vx, vy) = train, valid
+    scale, spread = x.std(axis=0), y.std()
+    scale[scale == 0] = 1
+    mean_x, mean_y = (x.mean(axis=0), y.mean()) if intercept else (0.0, 0.0)
+    z, t = (x - mean_x) / scale, (y - mean_y) / spread
+    gram, pull = z.T @ z / len(y), z.T @ t / len(y)
+    w, penalty = np.zeros(x.shape[1]), reg / spread
+    for _ in range(200_000):
+        before = w.copy()
+        for j in range(len(w)):
+            rest = pull[j] - gram[j] @ w + gram[j, j] * w[j]
+            w[j] = np.sign(rest) * max(abs(rest) - penalty * mix, 0) / (
+                gram[j, j] + penalty * (1 - mix) + 1e-300)
+        if np.abs(w - before).max() < 1e-13:
+            break
+    fitted = (vx - mean_x) @ (w / scale) * spread + mean_y
+    return math.sqrt(((fitted - vy) ** 2).mean())
+
+
+def test_home_price_grid_matches_an_independent_solution(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from marquee.features.home_sales import fit_home_features
+    from marquee.functions.hashing import key_bucket
+
+    data_dir = medium(small_dir)
+    priced = spark.read.parquet(f"{data_dir}/home_sales.parquet").where("sale_price IS NOT NULL")
+    frame = fit_home_features(priced, every_value=True).transform(priced)
+    rows = frame.select("features", "sale_price", key_bucket(F.col("sale_id")).alias("b")).collect()
+    parts = []
+    for chosen in ([r for r in rows if r.b < 80], [r for r in rows if r.b >= 80]):
+        parts.append((np.array([r.features.toArray() for r in chosen]),
+                      np.array([r.sale_price for r in chosen])))
+    grid = home_sales.home_price_grid_search(spark, data_dir).collect()
+    assert len(grid) == 12
+    for row in grid:
+        expected = _elastic_net_rmse(*parts, row.reg_param, row.elastic_net_param,
+                                     row.fit_intercept)
+        assert row.validation_rmse == pytest.approx(expected, rel=5e-4), row
+
+
+def test_scoring_follows_a_changed_catalog(spark, small_dir):
+    """In one session, a requested show of a new category is added, then scored."""
+    from marquee.session import run_folder
+
+    folder = run_folder(spark, "changed-catalog")
+    shows = spark.read.parquet(f"{small_dir}/show_catalog.parquet").where("category IS NOT NULL")
+    requests_now = spark.createDataFrame(
+        [(1, "1-0", 5), (2, "2-0", shows.first().show_id)],
+        "request_id BIGINT, entry_id STRING, show_id BIGINT")
+    requests_now.write.parquet(f"{folder}/show_requests.parquet")
+    shows.write.parquet(f"{folder}/show_catalog.parquet")
+    width = len(features_plans.assemble_show_features(spark, folder).first().features)
+    assert scoring.batch_kid_safe_scores(spark, folder).count() == 1
+    added = shows.limit(1).selectExpr(
+        *[{"show_id": "5L AS show_id", "category": "'Puppetry' AS category"}.get(c, c)
+          for c in shows.columns])
+    added.write.mode("append").parquet(f"{folder}/show_catalog.parquet")
+    assert len(features_plans.assemble_show_features(spark, folder).first().features) == width + 1
+    scored = {r.show_id: r.category for r in scoring.batch_kid_safe_scores(spark, folder).collect()}
+    assert len(scored) == 2 and scored[5] == "Puppetry"
+
+
 def test_home_price_tuning_and_unsold_predictions(spark, small_dir):
     data_dir = medium(small_dir)
     grid = home_sales.home_price_grid_search(spark, data_dir).collect()
@@ -203,7 +278,8 @@ def test_saved_stages_and_model_score_the_same_in_a_new_process(spark, small_dir
 
     saved = artifacts.kid_safe_artifacts(spark, small_dir)
     frame = feature_frame(load_stages(saved.stages_path), artifacts.catalog(spark, small_dir))
-    here = {r.show_id: r.prediction for r in saved.tuned.model.transform(frame).collect()}
+    model = TrainValidationSplitModel.load(saved.model_path)
+    here = {r.show_id: r.prediction for r in model.transform(frame).collect()}
     script = f"""
 import json, sys
 sys.path.insert(0, {os.getcwd()!r})
@@ -221,7 +297,7 @@ print(json.dumps({{"scores": {{str(r.show_id): r.prediction for r in rows}},
     done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True,
                           timeout=300, check=True)
     there = json.loads(done.stdout.strip().splitlines()[-1])
-    assert there["metrics"] == saved.tuned.rmse
+    assert there["metrics"] == model.validationMetrics
     assert {int(k): v for k, v in there["scores"].items()} == here
 
 

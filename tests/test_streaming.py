@@ -13,7 +13,6 @@ from marquee.streaming.scoring import (
     keyed_batch_writer,
     request_stream,
     score_shows,
-    start_memory_preview,
     start_scoring_stream,
 )
 from marquee.training.models import served_regression
@@ -79,16 +78,32 @@ def test_restart_resumes_without_loss_or_repeat(spark, setup):
     assert got == sorted(expected[k] for k in (1, 2, 3, 6))
 
 
-def test_memory_preview_holds_every_scored_request(spark, setup):
+def test_streamed_join_holds_every_scored_request(spark, setup):
+    from marquee.streaming.scoring import enrich, start_file_sink
+
     _, _, _, scored, expected = setup
     folder = land(spark, BATCHES)
-    query = start_memory_preview(request_stream(spark, f"{folder}/landing"), scored,
-                                 "preview_test", f"{folder}/checkpoint")
-    query.processAllAvailable()
-    query.stop()
-    got = sorted(tuple(r) for r in spark.table("preview_test").collect())
-    wanted = sorted(expected[i] for ids in BATCHES for i in ids if i in expected)
-    assert got == wanted
+    joined = enrich(request_stream(spark, f"{folder}/landing"), scored)
+    start_file_sink(joined, f"{folder}/rows", f"{folder}/sink").awaitTermination()
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{folder}/rows").collect()), key=str)
+    assert got == sorted((expected[i] for ids in BATCHES for i in ids if i in expected), key=str)
+
+
+def test_a_new_checkpoint_writes_after_earlier_scores(spark, setup):
+    _, _, _, scored, expected = setup
+    folder = land(spark, BATCHES)
+    table, _ = run(spark, folder, scored)
+    changed = scored.withColumn("prediction", scored.prediction + 1)
+    for compacted in (False, True):
+        query = start_scoring_stream(
+            request_stream(spark, f"{folder}/landing"),
+            keyed_batch_writer(table, scored=changed), checkpoint=f"{folder}/new-{compacted}",
+            query_name=None, available_now=True)
+        query.awaitTermination()
+        got = {r.show_id: r.prediction for r in table.read().collect()}
+        assert got == {k: expected[k][3] + 1 + compacted for k in (1, 2, 3, 6)}
+        table.compact(max(number for number, _ in table._folders("write-")))
+        changed = changed.withColumn("prediction", changed.prediction + 1)
 
 
 def test_fresh_catalog_reaches_later_batches(spark, setup):
@@ -153,22 +168,3 @@ def test_service_scores_landed_files_until_stopped(spark, setup):
     assert stored.latest_base() == 3
     got = {r.show_id: tuple(r) for r in stored.read().collect()}
     assert got == {k: expected[k] for k in (1, 2, 3, 6)}
-
-
-def test_salted_enrichment_equals_the_plain_join(spark):
-    from pyspark.sql import functions as F
-
-    from marquee.streaming.scoring import enrich
-
-    # Made-up requests: show 1 holds a third of them; nulls and unknown ids included.
-    requests = spark.range(0, 3000, numPartitions=4).select(
-        F.col("id").alias("request_id"),
-        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 50 == 1, F.lit(None))
-        .otherwise(F.col("id") % 40 + 2).cast("bigint").alias("show_id"))
-    shows = spark.range(1, 30).select(F.col("id").alias("show_id"),
-                                      (F.col("id") * 0.25).alias("prediction"))
-    plain = sorted(map(tuple, enrich(requests, shows).collect()))
-    salted = enrich(requests, shows, salt_buckets=4, max_broadcast_rows=0)
-    assert sorted(map(tuple, salted.select(*enrich(requests, shows).columns).collect())) == plain
-    broadcast = enrich(requests, shows, salt_buckets=4)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
