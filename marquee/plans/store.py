@@ -138,12 +138,9 @@ def write_scores_error_if_exists(spark: SparkSession, data_dir: str) -> DataFram
     table.write(first, mode="error", write_id=1)
     try:
         table.write(second, mode="error", write_id=2)
-    except Exception as failure:
-        if "already exists" not in str(failure).lower() and "PATH_ALREADY_EXISTS" not in str(failure):
-            raise
-    else:
-        raise RuntimeError("a second write in mode error succeeded on an existing table")
-    return table.read()
+    except TableExistsError:
+        return table.read()
+    raise RuntimeError("a second write in mode error succeeded on an existing table")
 
 
 # --- analytics over the stored scores -------------------------------------------
