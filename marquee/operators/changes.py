@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGE_VALUES = ("category", "rating")
@@ -65,3 +65,40 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str = "show_id",
 def changed_keys(changes: DataFrame, key: str = "show_id") -> DataFrame:
     """Each key with at least one change, and whether its winning change deletes it."""
     return winning_changes(changes, key, values=()).select(key, "deleted")
+
+
+def values_at_event_time(events: DataFrame, snapshot: DataFrame, changes: DataFrame, at: str,
+                         key: str = "show_id",
+                         values: Sequence[str] = CHANGE_VALUES) -> DataFrame:
+    """Each distinct event with its key's values as they stood at the event's time ``at``.
+
+    The snapshot's values hold until the first change, and each change until the next. Events
+    whose key is null, absent or deleted at that time give no row. Adds ``values`` and the
+    ``change_id`` of the deciding change, null while the snapshot's values hold.
+
+    Events and changes are put in order within a key and hour, so a key with very many events
+    is spread over its hours. What held at the start of an hour comes from a table of one row
+    per key and hour.
+    """
+    hour = F.date_trunc("hour", F.col("time")).alias("hour")
+    change = F.struct("changed_at", "change_id", is_delete(F.col("op")).alias("deleted"), *values)
+    rows = changes.select(key, F.col("changed_at").alias("time"), change.alias("change")).unionByName(
+        events.select(key, F.col(at).alias("time"), F.struct("*").alias("event")),
+        allowMissingColumns=True).where(F.col(key).isNotNull()).select("*", hour)
+
+    initial = F.struct(F.lit(None).cast("timestamp").alias("changed_at"),
+                       F.lit(None).cast("bigint").alias("change_id"),
+                       F.lit(False).alias("deleted"), *values)
+    earlier = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(key, "hour").agg(F.max("change").alias("change")).select(
+        key, "hour", F.last("change", ignorenulls=True).over(earlier).alias("before"))
+    hours = hours.join(snapshot.select(key, initial.alias("initial")), key, "left").select(
+        key, "hour", F.coalesce("before", "initial").alias("before"))
+
+    so_far = Window.partitionBy(key, "hour").orderBy(
+        "time", F.col("event").isNotNull(), "change").rowsBetween(Window.unboundedPreceding, 0)
+    dated = rows.repartition(key, "hour").distinct().withColumn(
+        "within", F.last("change", ignorenulls=True).over(so_far)).where("event IS NOT NULL")
+    return dated.join(hours, [key, "hour"]).select(
+        "event", F.coalesce("within", "before").alias("state")).where("NOT state.deleted").select(
+        "event.*", *[f"state.{value}" for value in values], "state.change_id")

@@ -140,10 +140,11 @@ class KeyedTable:
         return bases[-1][0] if bases else None
 
     def compact(self, base_id: int) -> None:
-        """Store the live rows as base ``base_id``; writes up to that id are no longer read."""
+        """Store the live rows after write ``base_id`` as a base; writes up to that id are no
+        longer read. Later writes stay as they are."""
         latest = self.latest_base()
         if latest is None or latest < base_id:
-            self._store(self._stamped(self.read(), base_id), BASE, base_id)
+            self._store(self._stamped(self.read(through=base_id), base_id), BASE, base_id)
 
     def first_write_of(self, run: str) -> int:
         """The write id of batch 0 of a run, the same whenever the run resumes.
@@ -158,19 +159,30 @@ class KeyedTable:
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
         return first
 
-    def _stored(self) -> DataFrame:
-        bases = self._folders(BASE)
-        base = bases[-1:]
-        paths = [path for _, path in base + self._folders(
-            WRITE, after=base[0][0] if base else -1)]
-        reader = self.spark.read
-        if self.ddl:
-            reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
-        return reader.parquet(*paths)
-
-    def read(self) -> DataFrame:
-        """The live rows: per key, the row of the write that counts, unless it is a deletion."""
-        stored = self._stored()
+    def batch_write_id(self, batch_id: int) -> int:
+        """The write id of a micro-batch, asked inside ``foreachBatch``; elsewhere its own number."""
+        run = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return batch_id + (self.first_write_of(run) if run else 0)
+
+    def _stored(self, through: int | None) -> DataFrame:
+        def covered(folders: list[tuple[int, str]]) -> list[tuple[int, str]]:
+            return [entry for entry in folders if through is None or entry[0] <= through]
+
+        base = covered(self._folders(BASE))[-1:]
+        paths = [path for _, path in base + covered(self._folders(
+            WRITE, after=base[0][0] if base else -1))]
+        if not self.ddl:
+            return self.spark.read.parquet(*paths)
+        ddl = f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT"
+        if not paths:
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(*paths)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The live rows: per key, the row of the write that counts, unless it is a deletion.
+
+        With ``through``, the table as it stood after that write."""
+        stored = self._stored(through)
         values = [c for c in stored.columns if c not in (self.key, WRITE_ID, DELETED)]
         if self.columns:
             values = [c for c in self.columns if c != self.key]

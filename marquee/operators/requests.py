@@ -39,13 +39,13 @@ def requests_per_show(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:
 
 
 def unmatched_requests(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:
-    """Request rows the scoring join drops, with reason ``null_id`` or ``unknown_id``."""
-    null_ids = requests.where(F.col("show_id").isNull()).withColumn("reason", F.lit("null_id"))
-    unknown = (requests.where(F.col("show_id").isNotNull())
-               .join(catalog_ids.select("show_id"), on="show_id", how="left_anti")
-               .withColumn("reason", F.lit("unknown_id")))
-    columns = ["request_id", "entry_id", "show_id", "reason"]
-    return null_ids.select(*columns).unionByName(unknown.select(*columns))
+    """Request rows the scoring join drops, with reason ``null_id`` or ``unknown_id``.
+
+    A null id equals no catalog id, so one anti join over one scan finds both kinds.
+    """
+    reason = F.when(F.col("show_id").isNull(), F.lit("null_id")).otherwise(F.lit("unknown_id"))
+    return requests.join(catalog_ids.select("show_id"), on="show_id", how="left_anti").select(
+        "request_id", "entry_id", "show_id", reason.alias("reason"))
 
 
 def distinct_requests_per_show(requests: DataFrame) -> DataFrame:

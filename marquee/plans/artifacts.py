@@ -54,6 +54,11 @@ def _place(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/marquee/kid-safe-{zlib.crc32(data_dir.encode()):08x}"
 
 
+def service_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the model in service and its feature stages lie (``model`` and ``stages``)."""
+    return f"{_place(spark, data_dir)}/service"
+
+
 def tune_kid_safe(stages: PipelineModel, shows: DataFrame) -> Tuned:
     """Tune the regression over the twelve settings on a seeded random 80% of the shows, and
     refit the best on all of them."""

@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.changes import apply_changes, winning_changes
+from marquee.operators.changes import apply_changes, values_at_event_time, winning_changes
+from marquee.operators.cleaning import cleaned_catalog
 from marquee.operators.keyed import KeyedTable
 from marquee.operators.profile import crosstab_counts, profile_columns
 from marquee.operators.routing import route_checked
@@ -51,6 +52,20 @@ def catalog_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return apply_changes(snapshot, changes, as_of=as_of)
 
 
+def join_catalog_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with its show's category and rating as they stood when it was made."""
+    requests = read_table(spark, data_dir, "show_requests").select(
+        "request_id", "show_id", "requested_at")
+    return values_at_event_time(requests, read_table(spark, data_dir, "show_catalog"),
+                                read_table(spark, data_dir, "catalog_changes"), at="requested_at")
+
+
+def clean_show_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every show with one spelling per category and a listed rating code or none."""
+    shows = read_table(spark, data_dir, "show_catalog").select("show_id", "category", "rating")
+    return cleaned_catalog(shows, read_table(spark, data_dir, "rating_codes"))
+
+
 def check_catalog(shows: DataFrame, codes: DataFrame) -> DataFrame:
     """Catalog rows with the first failing check as ``reason`` (null when both pass):
     ``null_category``, then ``unknown_rating`` (null, or not exactly a listed code).
@@ -116,6 +131,47 @@ FROM show_catalog s FULL OUTER JOIN winners w ON s.show_id = w.show_id
 WHERE w.show_id IS NULL OR lower(w.op) <> 'delete'
 """
 
+# Each request with the values that held when it was made.
+VALUES_AT_REQUEST_TIME_SQL = """
+WITH made AS (
+  SELECT DISTINCT request_id, show_id, requested_at FROM show_requests WHERE show_id IS NOT NULL
+),
+deciding AS (
+  SELECT * FROM (
+    SELECT r.request_id, c.change_id, c.op, c.category, c.rating,
+           row_number() OVER (PARTITION BY r.request_id
+                              ORDER BY c.changed_at DESC, c.change_id DESC) AS rn
+    FROM made r JOIN catalog_changes c ON c.show_id = r.show_id AND c.changed_at <= r.requested_at
+  ) WHERE rn = 1
+)
+SELECT r.request_id, r.show_id, r.requested_at,
+       CASE WHEN d.change_id IS NULL THEN s.category ELSE d.category END AS category,
+       CASE WHEN d.change_id IS NULL THEN s.rating ELSE d.rating END AS rating, d.change_id
+FROM made r LEFT JOIN deciding d ON d.request_id = r.request_id
+            LEFT JOIN show_catalog s ON s.show_id = r.show_id
+WHERE CASE WHEN d.change_id IS NULL THEN s.show_id IS NOT NULL ELSE lower(d.op) <> 'delete' END
+"""
+
+# One spelling per category, and listed rating codes only. White space is of any Unicode kind.
+_SPACES = r"[\s\x{0B}\x{85}\p{Z}]+"
+CLEANED_CATALOG_SQL = f"""
+WITH trimmed AS (
+  SELECT show_id, category, rating,
+         nullif(regexp_replace(category, '^{_SPACES}|{_SPACES}$', '', 'g'), '') AS spelling,
+         lower(regexp_replace(rating, '^{_SPACES}|{_SPACES}$', '', 'g')) AS code
+  FROM show_catalog
+),
+spellings AS (
+  SELECT lower(spelling) AS folded, spelling, row_number() OVER (
+    PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) AS rn
+  FROM trimmed WHERE spelling IS NOT NULL GROUP BY spelling
+)
+SELECT t.show_id, s.spelling AS category, r.rating,
+       s.spelling IS DISTINCT FROM t.category OR r.rating IS DISTINCT FROM t.rating AS repaired
+FROM trimmed t LEFT JOIN spellings s ON s.folded = lower(t.spelling) AND s.rn = 1
+               LEFT JOIN rating_codes r ON lower(r.rating) = t.code
+"""
+
 # Catalog rows failing validation, with the first failing reason.
 INVALID_CATALOG_ROWS_SQL = """
 SELECT show_id, category, rating,

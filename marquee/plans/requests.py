@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ratings import KIDS_RATINGS, kid_safe_label
 from marquee.operators import requests as ops
+from marquee.operators.keyed import KeyedTable
 from marquee.session import run_folder
-from marquee.sources.tables import read_table
+from marquee.sources.tables import REQUESTS_DDL, read_table, stream_location
+from marquee.streaming.feeds import (DEMAND_DDL, UNREADABLE, UNREADABLE_DDL, catalog_demand,
+                                     demand_writer, once_per_key_writer, start_batches)
+from marquee.streaming.scoring import request_stream
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +98,40 @@ def late_requests_by_client(spark: SparkSession, data_dir: str,
         F.max("lag").alias("max_lag_seconds"))
 
 
+def demand_from_stream(requests: DataFrame, shows: DataFrame, folder: str) -> DataFrame:
+    """Requests per hour and category, counted by a stream whose table and checkpoint lie in
+    ``folder``. Calling it again with the same folder counts what has arrived since."""
+    table = KeyedTable(requests.sparkSession, f"{folder}/demand", key="cell", ddl=DEMAND_DDL)
+    start_batches(catalog_demand(requests, shows), demand_writer(table),
+                  f"{folder}/checkpoint").awaitTermination()
+    return table.read().select("cell.*", "n_requests")
+
+
+def stream_hourly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per hour they were made in and category, kept up by a stream."""
+    folder, file_glob = stream_location(spark, data_dir, "show_requests")
+    requests = request_stream(spark, folder, file_glob=file_glob,
+                              ddl="request_id BIGINT, show_id BIGINT, requested_at TIMESTAMP")
+    return demand_from_stream(requests, _catalog(spark, data_dir), run_folder(spark, "demand"))
+
+
+def ingest_request_feed(spark: SparkSession, landing: str, folder: str, source_format: str = "json",
+                        max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load request files from ``landing`` into a table that holds each request once.
+
+    Returns the request table and the lines that couldn't be read. Both lie in ``folder`` with
+    the checkpoint; calling it again with the same folder loads what has landed since.
+    """
+    feed = request_stream(spark, landing, ddl=f"{REQUESTS_DDL}, {UNREADABLE} STRING",
+                          max_files_per_trigger=max_files_per_trigger, source_format=source_format,
+                          mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+    table = KeyedTable(spark, f"{folder}/requests", key="request_id", ddl=REQUESTS_DDL, keep="first")
+    unreadable = KeyedTable(spark, f"{folder}/unreadable", key="line", ddl=UNREADABLE_DDL)
+    start_batches(feed, once_per_key_writer(table, unreadable),
+                  f"{folder}/checkpoint").awaitTermination()
+    return table.read(), unreadable.read()
+
+
 # --- reference SQL: the same results stated over the tables -------------------------
 
 # One row per request id.
@@ -155,3 +193,11 @@ SELECT client, count(*) AS n_requests, count(*) FILTER (WHERE lag > 3600) AS n_l
        max(lag) AS max_lag_seconds
 FROM per_request GROUP BY client
 """
+
+# Distinct requests for catalog shows per hour they were made in and category.
+HOURLY_CATEGORY_DEMAND_SQL = """
+SELECT date_trunc('hour', r.requested_at) AS hour_start, c.category,
+       count(DISTINCT r.request_id) AS n_requests
+FROM show_requests r JOIN show_catalog c ON c.show_id = r.show_id
+GROUP BY ALL
+"""

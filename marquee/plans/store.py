@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from marquee.operators.routing import route_checked
 from marquee.session import run_folder
 from marquee.sources.records import decode_records, encode_records, record_key_id
 from marquee.sources.tables import SCORES_DDL, read_table
+from marquee.streaming.feeds import first_score_writer, start_batches
 
 # The stored score table's name; record keys are this name, ':' and the show id.
 SCORES_TABLE = "v2:titles:prod:family:scores"
@@ -143,6 +144,48 @@ def write_scores_error_if_exists(spark: SparkSession, data_dir: str) -> DataFram
     raise RuntimeError("a second write in mode error succeeded on an existing table")
 
 
+APPLIED_SCORE_DDL = f"{SCORE_ROW_DDL}, batch_id BIGINT"
+
+
+def compact_keyed_scores(spark: SparkSession, data_dir: str,
+                         through: int | None = None) -> DataFrame:
+    """The score table after all micro-batches, compacted after batch ``through``.
+
+    By default that is the middle batch. Batches that wait to be applied together go in as one
+    write that holds each show's last row. ``write_id`` is the batch a row comes from, and
+    ``from_base`` tells whether the base snapshot covers it.
+    """
+    decoded = decode_score_records(spark, data_dir)
+    if through is None:
+        batches = decoded.select("batch_id").distinct()
+        place = F.row_number().over(Window.orderBy("batch_id"))
+        middle = batches.select("batch_id", place.alias("place"), F.count("*").over(
+            Window.partitionBy()).alias("batches")).where("place = (batches + 1) div 2").first()
+        through = middle["batch_id"] if middle else 0
+    last = max(through + 1, decoded.agg(F.max("batch_id")).first()[0] or 0)
+
+    def applied(waiting: DataFrame) -> DataFrame:
+        return latest_per_key(waiting, "show_id", order=("batch_id", "written_at"),
+                              values=("prediction", "category", "rating"))
+
+    table = KeyedTable(spark, f"{run_folder(spark, 'compacted')}/scores", ddl=APPLIED_SCORE_DDL)
+    table.upsert(applied(decoded.where(F.col("batch_id") <= through)), through)
+    table.compact(through)
+    table.upsert(applied(decoded.where(F.col("batch_id") > through)), last)
+    return table.read().select(*SCORE_ROW, F.col("batch_id").alias("write_id"),
+                               (F.col("batch_id") <= through).alias("from_base"))
+
+
+def first_scores_from_stream(records_stream: DataFrame, folder: str) -> DataFrame:
+    """Score records, streamed into a keyed table under ``folder`` that keeps each show's first
+    write. Calling it again with the same folder goes on from the checkpoint."""
+    spark = records_stream.sparkSession
+    table = KeyedTable(spark, f"{folder}/scores", ddl=APPLIED_SCORE_DDL, keep="first")
+    start_batches(decode_records(records_stream, SCORES_TABLE), first_score_writer(table),
+                  f"{folder}/checkpoint").awaitTermination()
+    return table.read().select(*SCORE_ROW, F.col("batch_id").alias("write_id"))
+
+
 # --- analytics over the stored scores -------------------------------------------
 
 
@@ -252,6 +295,31 @@ typed AS (
   FROM decoded
 )"""
 
+# The last write of each show; the base covers writes up to the middle one.
+COMPACTED_SCORES_SQL = f"""
+WITH {_DECODED_CTE},
+middle AS (
+  SELECT batch_id FROM (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place,
+                               count(*) OVER () AS batches
+                        FROM (SELECT DISTINCT batch_id FROM typed))
+  WHERE place = (batches + 1) // 2
+)
+SELECT show_id, category, rating, prediction, batch_id AS write_id,
+       batch_id <= (SELECT batch_id FROM middle) AS from_base
+FROM (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY batch_id DESC, written_at DESC,
+        prediction DESC NULLS LAST, category DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+      FROM typed) WHERE rn = 1
+"""
+
+# The first write of each show.
+FIRST_STREAMED_SCORES_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT show_id, category, rating, prediction, batch_id AS write_id
+FROM (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY batch_id, written_at DESC,
+        prediction DESC NULLS LAST, category DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+      FROM typed) WHERE rn = 1
+"""
+
 # One typed row per belonging record.
 DECODED_RECORDS_SQL = f"""
 WITH {_DECODED_CTE}

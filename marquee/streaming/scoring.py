@@ -48,12 +48,13 @@ def score_catalog(stages: PipelineModel, model: Transformer, catalog: DataFrame,
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    ddl: str = REQUEST_STREAM_DDL,
                    max_files_per_trigger: int | None = None,
-                   source_format: str = "parquet") -> DataFrame:
+                   source_format: str = "parquet", **options: str) -> DataFrame:
     """Request files landing in ``folder`` as a stream, read with a declared schema.
 
-    No time column, watermark or deduplication is applied.
+    ``options`` go to the reader of ``source_format``. No time column, watermark or
+    deduplication is applied.
     """
-    reader = spark.readStream.schema(ddl)
+    reader = spark.readStream.schema(ddl).options(**options)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -91,8 +92,7 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
         raise ValueError("give a scored catalog, or a catalog loader with stages and model")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_id = batch_id + (table.first_write_of(run) if run else 0)
+        write_id = table.batch_write_id(batch_id)
         ids = batch.where(F.col("show_id").isNotNull()).select("show_id").distinct()
         if scored is not None:
             rows = ids.join(scored, on="show_id", how="inner")

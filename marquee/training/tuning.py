@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
-ParamMap = dict
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,8 @@ REG_PARAMS = (0.1, 0.01)
 ELASTIC_NET_PARAMS = (0.0, 0.5, 1.0)
 FIT_INTERCEPTS = (True, False)
 
+ParamMap = dict
+
 METRICS_DDL = ("reg_param DOUBLE, elastic_net_param DOUBLE, fit_intercept BOOLEAN, "
                "validation_rmse DOUBLE, is_best BOOLEAN")
 
@@ -112,11 +113,18 @@ def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
         best_model = fitted(frame, grid[best])
     finally:
         frame.unpersist()
-    tuned = TrainValidationSplitModel(best_model, validationMetrics=scores)
+    return Tuned(validated_model(best_model, estimator, grid, scores), grid, scores, best)
+
+
+def validated_model(model: LinearRegressionModel, estimator: LinearRegression,
+                    grid: list[ParamMap], scores: list[float]) -> TrainValidationSplitModel:
+    """``model`` with the settings tried and their validation RMSE, in the form scoring loads."""
+    tuned = TrainValidationSplitModel(model, validationMetrics=scores)
     tuned.set(tuned.estimator, estimator)
     tuned.set(tuned.estimatorParamMaps, grid)
-    tuned.set(tuned.evaluator, RegressionEvaluator(metricName="rmse", labelCol=label))
-    return Tuned(tuned, grid, scores, best)
+    tuned.set(tuned.evaluator, RegressionEvaluator(metricName="rmse",
+                                                   labelCol=estimator.getLabelCol()))
+    return tuned
 
 
 def save_tuned(tuned: TrainValidationSplitModel, path: str, replace: bool = False) -> str:
