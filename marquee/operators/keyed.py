@@ -19,25 +19,27 @@ write.
 from the live rows, ``overwrite`` from new ones. Reads open the newest base and the writes after
 it only. Nothing is deleted: older folders stay on storage until their owner removes them.
 
-A stream numbers its batches from 0 again whenever it gets a new checkpoint.
-``first_write_of(run)`` gives each run its own range of write ids after all earlier ones, and
-the same range again when the run resumes.
+Several streams can write to one table. ``write_id_of`` gives every batch of every stream a write
+id of its own when it is first written, after all others, and the same id when the batch is
+delivered again. So a repeated batch never replaces what another stream has stored since. An id is
+claimed by creating a file that must not exist, which needs a file system that does so atomically.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.tables import child_names
+from marquee.sources.tables import child_names, created_new
 
 WRITE_ID = "write_id"
 DELETED = "is_deleted"
 WRITE = "write-"
 BASE = "base-"
+CLAIM = "claim-"
 RUN = "run-"
 COMMITTED = "_SUCCESS"
 MODES = ("ignore", "error", "errorifexists", "overwrite", "append")
@@ -67,13 +69,15 @@ class KeyedTable:
             columns = [field.name for field in StructType.fromDDL(ddl).fields]
         self.columns = list(columns) if columns else None
 
-    def _stamped(self, rows: DataFrame, write_id: int, deleted: bool = False) -> DataFrame:
+    def _stamped(self, rows: DataFrame, write_id: int, deleted: bool = False,
+                 number: Column | None = None) -> DataFrame:
         columns = self.columns or [c for c in rows.columns if c not in (WRITE_ID, DELETED)]
         if self.key not in columns:
             raise ValueError(f"rows lack the key column {self.key!r}")
         return rows.select(*[F.col(c) for c in columns],
                            F.lit(deleted).alias(DELETED),
-                           F.lit(int(write_id)).cast("bigint").alias(WRITE_ID))
+                           (F.lit(int(write_id)) if number is None else number)
+                           .cast("bigint").alias(WRITE_ID))
 
     def write(self, rows: DataFrame, mode: str = "append", write_id: int = 0) -> None:
         """Write ``rows`` (at most one per key) in one of the keyed save modes."""
@@ -107,6 +111,16 @@ class KeyedTable:
             stamped = stamped.unionByName(markers.select(*stamped.columns))
         self._store(stamped, WRITE, write_id)
 
+    def upsert_writes(self, rows: DataFrame, number: str) -> None:
+        """Store many writes in one go; the column ``number`` has the write id of each row.
+
+        The result is that of one upsert after the other, in ascending order of their ids.
+        """
+        last = rows.agg(F.max(number)).first()[0]
+        if last is not None:
+            stamped = self._stamped(rows, last, number=F.col(number))
+            self._store(stamped, WRITE, last)
+
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         """Write ``rows`` to a new folder, the next attempt at this number."""
         started = [name for name in child_names(self.spark, self.path)
@@ -139,44 +153,64 @@ class KeyedTable:
         bases = self._folders(BASE)
         return bases[-1][0] if bases else None
 
-    def compact(self, base_id: int) -> None:
+    def compact(self, base_id: int, past_unfinished: bool = False) -> None:
         """Store the live rows after write ``base_id`` as a base; writes up to that id are no
-        longer read. Later writes stay as they are."""
+        longer read. Later writes stay as they are.
+
+        The base ends before the first write that a stream has claimed and not finished, since
+        it may still come. Pass ``past_unfinished`` if such a stream was given up for good.
+        """
         latest = self.latest_base()
-        if latest is None or latest < base_id:
+        if not past_unfinished:
+            finished = {number for number, _ in self._folders(WRITE, after=latest or -1)}
+            claimed = self._numbers(child_names(self.spark, self.path), CLAIM)
+            base_id = min([base_id, *(number - 1 for number in claimed
+                                      if number > (-1 if latest is None else latest)
+                                      and number not in finished)])
+        if base_id >= 0 and (latest is None or latest < base_id):
             self._store(self._stamped(self.read(through=base_id), base_id), BASE, base_id)
 
-    def first_write_of(self, run: str) -> int:
-        """The write id of batch 0 of a run, the same whenever the run resumes.
+    @staticmethod
+    def _numbers(names: Sequence[str], *kinds: str) -> list[int]:
+        return [int(name.split("-")[1]) for name in names if name.startswith(kinds)]
+
+    def write_id_of(self, run: str, batch_id: int) -> int:
+        """The write id of one batch of a run: a new one at first, later the same again.
 
-        ``run`` names the run, as a stream's id does; letters, digits and ``-``.
+        ``run`` names the run, as a stream's id does. A batch whose write never finished before a
+        base passed it by gets another new id.
         """
-        for name in child_names(self.spark, self.path):
-            if name.startswith(RUN) and name.partition(".from-")[0] == f"{RUN}{run}":
-                return int(name.partition(".from-")[2])
-        first = 1 + max([-1, *(number for number, _ in self._folders(WRITE, BASE))])
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{RUN}{run}.from-{first}")
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
-        return first
+        names = child_names(self.spark, self.path)
+        mark = f"{RUN}{run}.{int(batch_id)}."
+        known = max((int(name.rpartition(".")[2]) for name in names if name.startswith(mark)),
+                    default=None)
+        if known is not None:
+            base = self.latest_base()
+            if base is None or base < known or known in dict(self._folders(WRITE, after=known - 1)):
+                return known
+        write_id = 1 + max([-1, *self._numbers(names, WRITE, BASE, CLAIM)])
+        while not created_new(self.spark, f"{self.path}/{CLAIM}{write_id}"):
+            write_id += 1
+        created_new(self.spark, f"{self.path}/{mark}{write_id}")
+        return write_id
 
     def batch_write_id(self, batch_id: int) -> int:
         """The write id of a micro-batch, asked inside ``foreachBatch``; elsewhere its own number."""
         run = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return batch_id + (self.first_write_of(run) if run else 0)
+        return self.write_id_of(run, batch_id) if run else batch_id
 
     def _stored(self, through: int | None) -> DataFrame:
-        def covered(folders: list[tuple[int, str]]) -> list[tuple[int, str]]:
-            return [entry for entry in folders if through is None or entry[0] <= through]
-
-        base = covered(self._folders(BASE))[-1:]
-        paths = [path for _, path in base + covered(self._folders(
-            WRITE, after=base[0][0] if base else -1))]
-        if not self.ddl:
-            return self.spark.read.parquet(*paths)
-        ddl = f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT"
-        if not paths:
-            return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(*paths)
+        base = [entry for entry in self._folders(BASE) if through is None or entry[0] <= through][-1:]
+        first = base[0][0] if base else -1
+        paths = [path for _, path in base + self._folders(WRITE, after=first)]
+        if self.ddl and not paths:
+            return self.spark.createDataFrame([], f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
+        reader = self.spark.read
+        if self.ddl:
+            reader = reader.schema(f"{self.ddl}, {DELETED} BOOLEAN, {WRITE_ID} BIGINT")
+        # A folder of many writes may hold some that the base covers, or that came later.
+        rows = reader.parquet(*paths).where(F.col(WRITE_ID) >= first)
+        return rows if through is None else rows.where(F.col(WRITE_ID) <= through)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The live rows: per key, the row of the write that counts, unless it is a deletion.

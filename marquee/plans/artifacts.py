@@ -3,6 +3,8 @@
 Jobs load both from the shared folder, the way a separate serving job would. They are fitted
 again, and replace the earlier save, whenever the catalog's rows have changed; each job checks
 that first.
+
+Scoring jobs load what is in service. That is the tuned model, until a better one is promoted.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 
 from marquee.features.kid_safe import feature_frame, fit_feature_stages, load_stages, save_stages
 from marquee.functions.hashing import key_bucket, split_label
+from marquee.operators.split import SplitTable
 from marquee.session import run_folder, shared_root
-from marquee.sources.tables import CATALOG_DDL, read_table
+from marquee.sources.tables import CATALOG_DDL, child_names, read_table
 from marquee.streaming.scoring import score_catalog
 from marquee.training.tuning import Tuned, linear_regression, penalty_grid, save_tuned, tune
 
 SPLIT_SEED = 20260302
+SERVICE_DDL = "stages STRING, model STRING, catalog STRING"
 
 # Which rows each save of this session was fitted on: their number and combined hashes.
 _FITTED_ON: dict[str, tuple] = {}
@@ -54,9 +58,33 @@ def _place(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/marquee/kid-safe-{zlib.crc32(data_dir.encode()):08x}"
 
 
-def service_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where the model in service and its feature stages lie (``model`` and ``stages``)."""
-    return f"{_place(spark, data_dir)}/service"
+def _service_versions(spark: SparkSession, data_dir: str) -> tuple[str, list[int]]:
+    """The folder that lists what was put into service, and the numbers of its entries."""
+    folder = f"{_place(spark, data_dir)}/service"
+    return folder, sorted(int(name) for name in child_names(spark, folder)
+                          if "_SUCCESS" in child_names(spark, f"{folder}/{name}"))
+
+
+def put_into_service(spark: SparkSession, data_dir: str, saved: KidSafeArtifacts) -> None:
+    """Let scoring jobs use saved stages and model for the catalog as it is now.
+
+    One small entry names both, so they change together or not at all.
+    """
+    folder, versions = _service_versions(spark, data_dir)
+    state = str(_rows_of(catalog(spark, data_dir)))
+    spark.createDataFrame([(saved.stages_path, saved.model_path, state)], SERVICE_DDL).coalesce(
+        1).write.parquet(f"{folder}/{versions[-1] + 1 if versions else 0}")
+
+
+def in_service(spark: SparkSession, data_dir: str) -> KidSafeArtifacts | None:
+    """What was last put into service, unless the catalog has changed since."""
+    folder, versions = _service_versions(spark, data_dir)
+    if not versions:
+        return None
+    entry = spark.read.schema(SERVICE_DDL).parquet(f"{folder}/{versions[-1]}").first()
+    if entry["catalog"] != str(_rows_of(catalog(spark, data_dir))):
+        return None
+    return KidSafeArtifacts(entry["stages"], entry["model"])
 
 
 def tune_kid_safe(stages: PipelineModel, shows: DataFrame) -> Tuned:
@@ -118,13 +146,16 @@ def fit_and_save(spark: SparkSession, data_dir: str, folder: str,
 
 def saved_scoring(spark: SparkSession,
                   data_dir: str) -> tuple[PipelineModel, TrainValidationSplitModel]:
-    """The saved stages and tuned model, loaded from the shared folder."""
-    saved = kid_safe_artifacts(spark, data_dir)
+    """The stages and model in service, loaded from the shared folder."""
+    saved = in_service(spark, data_dir)
+    if saved is None:
+        saved = kid_safe_artifacts(spark, data_dir)
+        put_into_service(spark, data_dir, saved)
     return load_stages(saved.stages_path), TrainValidationSplitModel.load(saved.model_path)
 
 
-def scored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog show scored once with the saved stages and model, stored as a table."""
+def scored_catalog(spark: SparkSession, data_dir: str) -> SplitTable:
+    """Every catalog show scored once with the stages and model in service, stored as a table."""
     stages, model = saved_scoring(spark, data_dir)
     return score_catalog(stages, model, catalog(spark, data_dir),
                          f"{run_folder(spark, 'scored')}/catalog")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
+from decimal import Decimal
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.changes import apply_changes, values_at_event_time, winning_changes
 from marquee.operators.cleaning import cleaned_catalog
+from marquee.operators.history import value_history
 from marquee.operators.keyed import KeyedTable
 from marquee.operators.profile import crosstab_counts, profile_columns
 from marquee.operators.routing import route_checked
@@ -66,6 +70,32 @@ def clean_show_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_catalog(shows, read_table(spark, data_dir, "rating_codes"))
 
 
+def build_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each show had which category and rating, stored as a table for look-ups by time."""
+    path = f"{run_folder(spark, 'catalog-history')}/periods"
+    value_history(read_table(spark, data_dir, "show_catalog"),
+                  read_table(spark, data_dir, "catalog_changes")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def category_association_rules(spark: SparkSession, data_dir: str,
+                               least_share: str = "0.005") -> DataFrame:
+    """Categories that shows are often listed in together, as rules with their strength.
+
+    A rule counts if at least ``least_share``, a decimal number, of the listed shows have all its
+    categories.
+    """
+    listed = F.array_distinct(F.array_compact("listed_in")).alias("items")
+    shows = read_table(spark, data_dir, "show_catalog").select(listed).where("size(items) > 0")
+    number = shows.count()
+    least = max(1, math.ceil(Decimal(least_share) * number))
+    # Half a show less keeps rounding from leaving out sets of exactly the least number.
+    model = FPGrowth(minSupport=(least - 0.5) / max(number, 1), minConfidence=0.0).fit(shows)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * number).cast("long").alias("n_shows"), "confidence", "lift")
+
+
 def check_catalog(shows: DataFrame, codes: DataFrame) -> DataFrame:
     """Catalog rows with the first failing check as ``reason`` (null when both pass):
     ``null_category``, then ``unknown_rating`` (null, or not exactly a listed code).
@@ -191,3 +221,46 @@ CATALOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"count(DISTINCT {c}) AS n_distinct FROM show_catalog"
     for c in ("show_id", "kind", "title", "category", "rating", "listed_in", "country",
               "release_year", "duration", "date_added", "description", "updated_at"))
+
+# Periods of equal values, by looking at each change next to the one before it.
+CATALOG_HISTORY_SQL = """
+WITH states AS (
+  SELECT show_id, NULL::TIMESTAMPTZ AS since, FALSE AS gone, category, rating FROM show_catalog
+  UNION ALL
+  SELECT show_id, changed_at, lower(op) = 'delete', if(lower(op) = 'delete', NULL, category),
+         if(lower(op) = 'delete', NULL, rating)
+  FROM (SELECT *, row_number() OVER (PARTITION BY show_id, changed_at ORDER BY change_id DESC) AS rn
+        FROM catalog_changes) WHERE rn = 1
+),
+compared AS (
+  SELECT *, row(gone, category, rating) IS DISTINCT FROM coalesce(
+    lag(row(gone, category, rating)) OVER (PARTITION BY show_id ORDER BY since NULLS FIRST),
+    row(TRUE, NULL, NULL)) AS starts
+  FROM states
+),
+periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY show_id ORDER BY since NULLS FIRST) AS until
+  FROM compared WHERE starts
+)
+SELECT show_id, category, rating, since AS valid_from, until AS valid_to FROM periods WHERE NOT gone
+"""
+
+# Rules between the categories of shows with up to five of them, by listing all sets.
+CATEGORY_RULES_SQL = """
+WITH shows AS (
+  SELECT show_id, list_sort(list_distinct(listed_in)) AS items FROM show_catalog
+  WHERE len(list_distinct(listed_in)) > 0
+),
+sets AS (
+  SELECT show_id, list_filter(items, lambda x, i: (mask >> (i - 1)::INT) & 1 = 1) AS items
+  FROM shows, range(1, 32) AS masks(mask) WHERE mask < (1 << len(items)::INT)
+),
+counted AS (SELECT items, count(*) AS n FROM sets GROUP BY items),
+total AS (SELECT count(*) AS n FROM shows)
+SELECT a.items AS antecedent, c.consequent, c.n AS n_shows, c.n / a.n AS confidence,
+       c.n / a.n / (s.n / total.n) AS lift
+FROM (SELECT items, n, unnest(items) AS consequent FROM counted WHERE len(items) > 1) c
+JOIN counted a ON a.items = list_filter(c.items, lambda x: x <> c.consequent)
+JOIN counted s ON s.items = [c.consequent], total
+WHERE c.n * 1000 >= 5 * total.n
+"""

@@ -14,7 +14,7 @@ from marquee.features.kid_safe import feature_frame, fit_feature_stages, save_st
 from marquee.functions.ratings import kid_safe_label
 from marquee.operators.changes import apply_changes
 from marquee.operators.cleaning import cleaned_catalog, trimmed
-from marquee.plans.artifacts import service_folder, with_split
+from marquee.plans.artifacts import KidSafeArtifacts, put_into_service, with_split
 from marquee.session import run_folder
 from marquee.sources.tables import read_table
 from marquee.training.models import served_regression
@@ -31,20 +31,12 @@ def _fit(shows: DataFrame) -> tuple[PipelineModel, LinearRegressionModel, int]:
     return stages, served_regression().fit(feature_frame(stages, train)), train.count()
 
 
-def _put_into_service(folder: str, stages: PipelineModel, model: LinearRegressionModel,
-                      rmse: float) -> None:
-    """Save stages and model where the scoring service is pointed at, in the form it loads."""
-    save_stages(stages, f"{folder}/stages", replace=True)
-    save_tuned(validated_model(model, served_regression(), [{}], [rmse]), f"{folder}/model",
-               replace=True)
-
-
 def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a model of the catalog before its changes with one of the catalog after them.
 
-    Both score the same held-out current shows. The old model goes into service first; the new
-    one replaces it, with its feature stages, only if its error is no greater.
-    ``marquee serve`` loads both from ``artifacts.service_folder``.
+    Both score the same held-out current shows. If the new model's error is no greater, it is
+    saved with its feature stages and put into service, so that scoring jobs load it from then on.
+    Otherwise nothing is saved, and what is in service stays.
     """
     old = read_table(spark, data_dir, "show_catalog").select(
         "show_id", "category", "rating", "updated_at")
@@ -53,18 +45,22 @@ def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "show_id", "category", "rating").write.parquet(current_path)
     current = spark.read.parquet(current_path)
     held_out = with_split(current).where("split = 'validation'")
-    folder = service_folder(spark, data_dir)
     rows = []
     for name, shows in (("served", old), ("candidate", current)):
         stages, model, fitted = _fit(shows)
         scored = model.transform(feature_frame(stages, held_out))
         number, rmse = scored.agg(
             F.count("*"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)))).first()
-        if not rows or rmse is None or rmse <= rows[0][3]:
-            _put_into_service(folder, stages, model, rmse or 0.0)
-            best = name
         rows.append((name, fitted, number, rmse))
-    return spark.createDataFrame([(*row, row[0] == best) for row in rows], PROMOTION_DDL)
+    before, after = (row[3] for row in rows)
+    better = after is not None and (before is None or after <= before)
+    if better:
+        folder = run_folder(spark, "promoted")
+        tuned = validated_model(model, served_regression(), [{}], [after])
+        put_into_service(spark, data_dir, KidSafeArtifacts(
+            save_stages(stages, f"{folder}/stages"), save_tuned(tuned, f"{folder}/model")))
+    return spark.createDataFrame(
+        [(*row, (row[0] == "candidate") == better) for row in rows], PROMOTION_DDL)
 
 
 def _traits() -> Column:

@@ -54,7 +54,7 @@ def stream_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_kid_safe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request row for a catalog show, scored in one batch run."""
-    scored = scored_catalog(spark, data_dir)
+    scored = scored_catalog(spark, data_dir).rows()
     requests = read_table(spark, data_dir, "show_requests").select(
         "request_id", "entry_id", "show_id")
     return enrich(requests, scored).select(
@@ -89,7 +89,8 @@ def preview_scores_memory_table(spark: SparkSession, data_dir: str,
 
     The rows lie in files of the shared folder; the name is a view of them.
     """
-    scored = enrich(requests_as_stream(spark, data_dir), scored_catalog(spark, data_dir))
+    scored = enrich(requests_as_stream(spark, data_dir),
+                    scored_catalog(spark, data_dir).rows())
     rows = _drain_to_files(spark, scored.select(*SCORE_COLUMNS), "preview")
     rows.createOrReplaceTempView(table_name)
     return spark.table(table_name)

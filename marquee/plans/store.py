@@ -151,9 +151,9 @@ def compact_keyed_scores(spark: SparkSession, data_dir: str,
                          through: int | None = None) -> DataFrame:
     """The score table after all micro-batches, compacted after batch ``through``.
 
-    By default that is the middle batch. Batches that wait to be applied together go in as one
-    write that holds each show's last row. ``write_id`` is the batch a row comes from, and
-    ``from_base`` tells whether the base snapshot covers it.
+    By default that is the middle batch. Each batch is a write of its own; the base snapshot
+    resolves those up to ``through``, reading the table the others. ``write_id`` is the batch a
+    row comes from, and ``from_base`` tells whether the base covers it.
     """
     decoded = decode_score_records(spark, data_dir)
     if through is None:
@@ -162,20 +162,24 @@ def compact_keyed_scores(spark: SparkSession, data_dir: str,
         middle = batches.select("batch_id", place.alias("place"), F.count("*").over(
             Window.partitionBy()).alias("batches")).where("place = (batches + 1) div 2").first()
         through = middle["batch_id"] if middle else 0
-    last = max(through + 1, decoded.agg(F.max("batch_id")).first()[0] or 0)
-
-    def applied(waiting: DataFrame) -> DataFrame:
-        return latest_per_key(waiting, "show_id", order=("batch_id", "written_at"),
-                              values=("prediction", "category", "rating"))
-
+    top = F.max(F.struct("written_at", "prediction", "category", "rating")).alias("top")
+    writes = decoded.groupBy("batch_id", "show_id").agg(top).select("show_id", "batch_id", "top.*")
     table = KeyedTable(spark, f"{run_folder(spark, 'compacted')}/scores", ddl=APPLIED_SCORE_DDL)
-    table.upsert(applied(decoded.where(F.col("batch_id") <= through)), through)
+    table.upsert_writes(writes.where(F.col("batch_id") <= through), "batch_id")
     table.compact(through)
-    table.upsert(applied(decoded.where(F.col("batch_id") > through)), last)
+    table.upsert_writes(writes.where(F.col("batch_id") > through), "batch_id")
     return table.read().select(*SCORE_ROW, F.col("batch_id").alias("write_id"),
                                (F.col("batch_id") <= through).alias("from_base"))
 
 
+SHARED_SCORE_DDL = f"{APPLIED_SCORE_DDL}, stream STRING"
+
+
+def shared_score_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A table of scores for several streams, which keeps the stream that each row came from."""
+    return KeyedTable(spark, f"{folder}/scores", ddl=SHARED_SCORE_DDL)
+
+
 def first_scores_from_stream(records_stream: DataFrame, folder: str) -> DataFrame:
     """Score records, streamed into a keyed table under ``folder`` that keeps each show's first
     write. Calling it again with the same folder goes on from the checkpoint."""

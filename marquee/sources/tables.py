@@ -6,6 +6,7 @@ columns a job needs lets the Parquet scan read just those columns.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # The keyed catalog as the scoring job reads it.
@@ -82,6 +83,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def created_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; false if there is one already."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        fs.create(hadoop_path, False).close()
+    except Py4JJavaError:
+        if fs.exists(hadoop_path):
+            return False
+        raise
+    return True
+
+
 def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Where a file stream of table ``name`` reads: the table's own folder when it is one,
     else ``data_dir`` filtered to the table's single file."""

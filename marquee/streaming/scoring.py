@@ -1,10 +1,10 @@
 """Score requested shows with saved stages and model, in batch or as a stream.
 
 A show's score depends only on its catalog row, so the catalog is scored once,
-before a stream starts, and stored as a table (``score_catalog``). Each
+before a stream starts, and stored as a table split by show (``score_catalog``). Each
 micro-batch then reduces its requests to distinct show ids, which Spark does
-map-side so a hot show costs one row per task, joins them to the scored catalog
-and upserts the result into a keyed table under the batch id. Replaying a batch
+map-side so a hot show costs one row per task, reads the parts of the scored catalog
+that hold them, and upserts the result into a keyed table. Replaying a batch
 after a restart rewrites the same write id, so it adds nothing.
 
 With ``fresh_catalog`` the catalog is read again for every micro-batch and only
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.keyed import KeyedTable
+from marquee.operators.split import SplitTable
 from marquee.sources.tables import REQUEST_STREAM_DDL
 
 SCORE_COLUMNS = ("show_id", "category", "rating", "prediction")
@@ -34,15 +35,13 @@ def score_shows(stages: PipelineModel, model: Transformer, catalog: DataFrame) -
 
 
 def score_catalog(stages: PipelineModel, model: Transformer, catalog: DataFrame,
-                  path: str) -> DataFrame:
-    """Score every catalog show once and store the result at ``path`` (a new folder);
-    return the stored table.
+                  path: str) -> SplitTable:
+    """Score every catalog show once and store the result at ``path`` (a new folder).
 
     Storing cuts the lineage: micro-batches and retried tasks read scores from the
     shared folder instead of re-running the stages.
     """
-    score_shows(stages, model, catalog).write.parquet(path)
-    return catalog.sparkSession.read.parquet(path)
+    return SplitTable.write(score_shows(stages, model, catalog), path)
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -72,17 +71,18 @@ def enrich(requests: DataFrame, catalog: DataFrame, key: str = "show_id") -> Dat
     return requests.join(catalog, on=[key], how="inner")
 
 
-def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
+def keyed_batch_writer(table: KeyedTable, scored: SplitTable | DataFrame | None = None,
                        load_catalog: Callable[[DataFrame], DataFrame] | None = None,
                        stages: PipelineModel | None = None,
                        model: Transformer | None = None,
                        compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that upserts a micro-batch's scores.
 
-    Batch ids count from the table's first write id for the stream, so the scores of a stream
-    with a new checkpoint come after those stored before, and a replayed batch replaces itself.
+    Each batch of each stream gets a write id of its own from the table, so streams can share it,
+    and a replayed batch replaces itself.
 
-    Pass ``scored`` (a scored catalog snapshot), or ``load_catalog`` with ``stages``
+    Pass ``scored`` (a scored catalog snapshot; of a split one, a batch reads only the parts that
+    hold its shows), or ``load_catalog`` with ``stages``
     and ``model`` to read and score the requested part of the catalog per batch:
     ``load_catalog(ids)`` is called with the batch's distinct show ids and returns the
     current catalog rows for them, so a batch reads only what it scores.
@@ -93,12 +93,15 @@ def keyed_batch_writer(table: KeyedTable, scored: DataFrame | None = None,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_id = table.batch_write_id(batch_id)
-        ids = batch.where(F.col("show_id").isNotNull()).select("show_id").distinct()
-        if scored is not None:
+        ids = batch.where(F.col("show_id").isNotNull()).select("show_id").distinct().persist()
+        if isinstance(scored, SplitTable):
+            rows = scored.of(ids)
+        elif scored is not None:
             rows = ids.join(scored, on="show_id", how="inner")
         else:
             rows = score_shows(stages, model, load_catalog(ids))
         table.upsert(rows.select(*SCORE_COLUMNS), write_id=write_id)
+        ids.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(write_id)
 

@@ -32,6 +32,8 @@ METRICS_DDL = ("reg_param DOUBLE, elastic_net_param DOUBLE, fit_intercept BOOLEA
 
 
 WEIGHT = "weight"
+#: MLlib solves normal equations for up to so many features.
+NORMAL_FEATURES = 4096
 
 
 def linear_regression(features_col: str = "features", label_col: str = "label",
@@ -79,16 +81,29 @@ def rmse(predictions: DataFrame, label_col: str = "label",
                                predictionCol=prediction_col).evaluate(predictions)
 
 
+def _solves_normal_equations(frame: DataFrame, estimator: LinearRegression) -> bool:
+    if estimator.getSolver() != "auto":
+        return estimator.getSolver() == "normal"
+    first = frame.select(estimator.getFeaturesCol()).first()
+    return first is None or first[0].size <= NORMAL_FEATURES
+
+
 def tune(frame: DataFrame, estimator: LinearRegression, grid: list[ParamMap],
          split_col: str = "split", parallelism: int = 2, converged: bool = False) -> Tuned:
     """Fit every setting on ``split_col == 'train'``, score on ``'validation'``, refit the best.
 
-    Rows with equal features and label become one row with their number as weight, which
-    changes no result. These are persisted for the search and released after the refit.
+    Rows with equal features and label become one row with their number as weight, if the fit
+    solves normal equations, where this changes no result. The iterative solver, which takes over
+    above ``NORMAL_FEATURES`` features, scales weighted rows in another way, so it gets every
+    row. Rows are persisted for the search and released after the refit.
     With ``converged``, a fit that runs out of iterations is an error.
     """
-    frame = frame.groupBy(estimator.getFeaturesCol(), estimator.getLabelCol(), split_col).agg(
-        F.count("*").cast("double").alias(WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = (estimator.getFeaturesCol(), estimator.getLabelCol(), split_col)
+    if _solves_normal_equations(frame, estimator):
+        frame = frame.groupBy(*columns).agg(F.count("*").cast("double").alias(WEIGHT))
+    else:
+        frame = frame.select(*columns, F.lit(1.0).alias(WEIGHT))
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = frame.where(F.col(split_col) == "train")
         valid = frame.where(F.col(split_col) == "validation")

@@ -140,6 +140,68 @@ def test_first_write_of_a_key_can_win(spark):
     assert content(first) == sorted(A + B[1:])
 
 
+def test_many_writes_in_one_go(spark):
+    t = table(spark)
+    many = spark.createDataFrame(
+        [(*row, number) for number, part in ((3, A), (5, B)) for row in part], f"{DDL}, batch INT")
+    t.upsert_writes(many, "batch")
+    assert content(t) == sorted([A[0], A[2]] + B)
+    assert sorted(tuple(r) for r in t.read(through=4).collect()) == sorted(A)
+    t.upsert(rows(spark, [(1, "Later", 1.0)]), 4)
+    t.compact(4)
+    assert content(t) == sorted([(1, "Later", 1.0), A[2]] + B)
+
+
+def test_streams_take_turns_without_losing_scores(spark):
+    t = table(spark)
+
+    def deliver(stream, batch, show, value):
+        t.upsert(rows(spark, [(show, stream, value)]), t.write_id_of(stream, batch))
+
+    deliver("a", 0, 1, 0.1)
+    deliver("b", 0, 2, 0.2)
+    deliver("a", 1, 3, 0.3)
+    deliver("b", 1, 3, 0.4)
+    expected = [(1, "a", 0.1), (2, "b", 0.2), (3, "b", 0.4)]
+    assert content(t) == expected
+    deliver("a", 1, 3, 0.3)
+    assert content(t) == expected
+    t.compact(3)
+    deliver("b", 1, 3, 0.4)
+    deliver("a", 1, 3, 0.3)
+    assert t.latest_base() == 3 and content(t) == expected
+    deliver("a", 2, 2, 0.5)
+    assert content(t) == [expected[0], (2, "a", 0.5), expected[2]]
+
+
+def test_compaction_waits_for_writes_that_have_begun(spark):
+    t = table(spark)
+    t.upsert(rows(spark, A), t.write_id_of("a", 0))
+    begun = t.write_id_of("a", 1)
+    t.upsert(rows(spark, B), t.write_id_of("b", 0))
+    t.compact(2)
+    assert t.latest_base() == begun - 1
+    t.upsert(rows(spark, [(7, "Late", 0.7)]), t.write_id_of("a", 1))
+    assert (7, "Late", 0.7) in content(t)
+    given_up = t.write_id_of("a", 2)
+    t.compact(given_up, past_unfinished=True)
+    assert t.latest_base() == given_up
+    t.upsert(rows(spark, [(8, "Back", 0.8)]), t.write_id_of("a", 2))
+    assert (8, "Back", 0.8) in content(t)
+
+
+def test_looking_up_keys_reads_only_their_parts(spark):
+    from marquee.operators.split import SplitTable
+
+    shows = spark.range(1000).selectExpr("id AS show_id", "id * 2 AS double")
+    stored = SplitTable.write(shows, f"{run_folder(spark, 'split-test')}/t", part_rows=50)
+    found = stored.of(spark.createDataFrame([(7,), (7000,)], "show_id BIGINT"))
+    assert [tuple(r) for r in found.collect()] == [(7, 14)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [key_part" in plan and len(stored.rows().inputFiles()) == 20
+    assert stored.rows().count() == 1000
+
+
 def test_compact_command(spark):
     import json
     import os

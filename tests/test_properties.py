@@ -34,7 +34,7 @@ def test_records_round_trip(spark, values):
 
 
 def python_parse(value):
-    if value is None or not re.fullmatch(DECIMAL_TEXT.strip("^$"), value):
+    if value is None or not re.fullmatch(DECIMAL_TEXT.removesuffix(r"\z").strip("^$"), value):
         return None
     parsed = float(value)
     return parsed if math.isfinite(parsed) else None
@@ -66,8 +66,8 @@ def test_random_split_is_about_eighty_percent_and_repeatable(spark):
     from marquee.functions.hashing import random_split_label
 
     frame = spark.range(0, 20000, numPartitions=4)
-    first = frame.withColumn("split", random_split_label(seed=-1772833110))
+    first = frame.withColumn("split", random_split_label(seed=4711))
     counts = dict(first.groupBy("split").count().collect())
     assert abs(counts["train"] / 20000 - 0.8) < 0.02
-    again = frame.withColumn("split", random_split_label(seed=-1772833110))
+    again = frame.withColumn("split", random_split_label(seed=4711))
     assert first.exceptAll(again).count() == 0

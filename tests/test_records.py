@@ -11,7 +11,7 @@ from marquee.operators.records import quarantine_reasons, stored_state
 from marquee.sources.records import decode_records, encode_records
 from marquee.sources.tables import RECORDS_DDL
 
-TABLE = "v1:movies:test:kidSafe:predict"
+TABLE = "library:eu:scores:v3"
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
 
 

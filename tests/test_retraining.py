@@ -4,44 +4,51 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.tuning import TrainValidationSplitModel
+import pytest
+from pyspark.sql import functions as F
 
-from marquee.features.kid_safe import load_stages, stage_vocabularies
-from marquee.plans import retraining
-from marquee.plans.artifacts import service_folder
+from marquee.features.kid_safe import stage_vocabularies
+from marquee.functions.ratings import kid_safe_label
+from marquee.plans import artifacts, retraining, scoring
 
 
-def test_the_better_model_is_in_service(spark, odd_dir):
+def test_scoring_uses_the_promoted_model(spark, odd_dir):
+    before = artifacts.saved_scoring(spark, odd_dir)[1]
     rows = {r.model: r for r in retraining.promote_retrained_model(spark, odd_dir).collect()}
     served, candidate = rows["served"], rows["candidate"]
     assert served.n_validation == candidate.n_validation > 0
     assert max(served.validation_rmse, candidate.validation_rmse) < 0.05
     assert candidate.promoted == (candidate.validation_rmse <= served.validation_rmse)
     assert served.promoted != candidate.promoted
-    folder = service_folder(spark, odd_dir)
-    model = TrainValidationSplitModel.load(f"{folder}/model")
-    best = candidate if candidate.promoted else served
-    assert model.validationMetrics == [best.validation_rmse]
-    sizes = [len(values) for values in stage_vocabularies(load_stages(f"{folder}/stages")).values()]
+    stages, model = artifacts.saved_scoring(spark, odd_dir)
+    assert model.validationMetrics == (
+        [candidate.validation_rmse] if candidate.promoted else before.validationMetrics)
+    sizes = [len(values) for values in stage_vocabularies(stages).values()]
     assert model.bestModel.numFeatures == sum(sizes) + 2
+    scores = scoring.batch_kid_safe_scores(spark, odd_dir)
+    good = F.abs(F.col("prediction") - kid_safe_label(F.col("rating"))) <= 0.05
+    assert scores.where(good).count() >= 0.99 * scores.count() > 0
 
 
-def test_a_worse_model_stays_out_of_service(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("useless", [0, 1])
+def test_only_a_better_model_changes_what_is_in_service(spark, odd_dir, monkeypatch, useless):
     fitted, fit = [], retraining._fit
 
-    def second_is_useless(shows):
+    def one_is_useless(shows):
         stages, model, number = fit(shows)
-        fitted.append(number)
-        if len(fitted) == 2:
+        if len(fitted) == useless:
             setting = retraining.served_regression().setRegParam(1e6)
             model = setting.fit(retraining.feature_frame(stages, shows))
+        fitted.append(number)
         return stages, model, number
 
-    monkeypatch.setattr(retraining, "_fit", second_is_useless)
+    artifacts.saved_scoring(spark, odd_dir)
+    before = artifacts.in_service(spark, odd_dir)
+    monkeypatch.setattr(retraining, "_fit", one_is_useless)
     rows = {r.model: r for r in retraining.promote_retrained_model(spark, odd_dir).collect()}
-    assert rows["served"].promoted and not rows["candidate"].promoted
-    model = TrainValidationSplitModel.load(f"{service_folder(spark, odd_dir)}/model")
-    assert model.validationMetrics == [rows["served"].validation_rmse]
+    assert rows["candidate"].promoted == (useless == 0)
+    after = artifacts.in_service(spark, odd_dir)
+    assert (after == before) == (useless == 1)
 
 
 def test_unrated_shows_get_probabilities(spark, odd_dir):
