@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import unused
+
 BITS = 1 << 26
 
 
@@ -34,4 +36,4 @@ def perhaps_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             kept = pc.indices_nonzero(pa.array(found))
             yield batch.select(range(batch.num_columns - 1)).take(kept)
 
-    return documents.withColumn("__bit", bit).mapInArrow(run, documents.schema)
+    return documents.withColumn(unused(documents, "bit"), bit).mapInArrow(run, documents.schema)

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``frame`` has such a column, in any letter case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(documents: DataFrame, added: dict[str, DataType],
                       compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``documents`` with the columns ``added``, which ``compute`` makes from the texts.

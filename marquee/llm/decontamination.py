@@ -6,7 +6,7 @@ similar to any item are left out before, which loses nothing.
 
 A document holds an item if a run of the item's length has at least ``SIMILARITY`` of its
 shingles, each weighted by how often it occurs. A document shorter than the item is one run.
-Items are shared with all tasks, ``ITEMS_AT_ONCE`` at a time.
+Items are shared with all tasks, about ``ITEM_BYTES`` of text at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.simhash import HammingBlocks, fingerprints, running_votes
@@ -26,7 +26,9 @@ from marquee.llm.text_arrays import find_words, text_blocks, text_shingles
 SIMILARITY = 0.75
 #: Runs of similarity 0.75 differ in 29 bits of 128 on average, give or take 5.
 RADIUS = 47
-ITEMS_AT_ONCE = 10_000
+ITEM_BYTES = 1 << 23
+#: Shingles of a text whose votes are held at a time, besides those of one run.
+VOTED_SHINGLES = 1 << 16
 _FILTER_BITS = 22
 
 
@@ -65,7 +67,6 @@ class BenchmarkItems:
         """Items in a text: for each the highest similarity, the run's start, and its length."""
         hits = np.concatenate([[0], np.cumsum(self.known(shingles))])
         best: dict[int, tuple[float, int, int]] = {}
-        sums = None
         if hits[-1] < SIMILARITY * self._shortest:
             return best
         for size, items in self._items.items():
@@ -75,10 +76,14 @@ class BenchmarkItems:
             starts = np.flatnonzero(hits[length:] - hits[: len(hits) - length] >= SIMILARITY * size)
             if not len(starts):
                 continue
-            sums = running_votes(shingles) if sums is None else sums
-            for at in range(0, len(starts), 4096):
-                part = starts[at : at + 4096]
-                queries, near = self._near[size].near(fingerprints(sums, part, part + length))
+            at = 0
+            while at < len(starts):
+                first = starts[at]
+                part = starts[at : np.searchsorted(starts, first + VOTED_SHINGLES)][:4096]
+                at += len(part)
+                sums = running_votes(shingles[first : part[-1] + length])
+                queries, near = self._near[size].near(
+                    fingerprints(sums, part - first, part - first + length))
                 for start, (item, wanted) in zip(part[queries].tolist(), (items[n] for n in near)):
                     values, counts = np.unique(shingles[start : start + length], return_counts=True)
                     shared = sum(min(count, wanted.get(value, 0))
@@ -95,9 +100,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts and ``shingles`` its length. Items and texts that are null or have no words match
     nothing; nor do items without an id. Equal items and repeated documents match on their own.
     """
-    numbered = benchmark.where("item_id is not null").select("item_id", "text").withColumn(
-        "block", F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / ITEMS_AT_ONCE))
-    blocks = benchmark.where("item_id is not null").count() // ITEMS_AT_ONCE + 1
+    named = benchmark.where("item_id is not null").select("item_id", "text")
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // ITEM_BYTES + 1
+    numbered = named.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     context = documents.sparkSession.sparkContext
 
     def passages(number: int) -> DataFrame:

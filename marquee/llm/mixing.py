@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import unused
 from marquee.llm.storage import stored
 from marquee.llm.tables import read_table
 
@@ -89,7 +90,8 @@ def sampled_copies(documents: DataFrame, size: Column, weights: Sequence[int] =
         Window.unboundedPreceding, -1)
     parts = rows.groupBy(*part).agg(F.count("*").alias("count")).select(
         *part, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("part_start"))
-    within = Window.partitionBy(*part).orderBy("size", "draw", "row.doc_id")
+    ties = [F.xxhash64("row.text")] if "text" in documents.columns else []
+    within = Window.partitionBy(*part).orderBy("size", "draw", "row.doc_id", *ties)
     number = F.row_number().over(within) + F.col("grade_start") + F.col("part_start")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(*source, F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
@@ -101,9 +103,15 @@ def sampled_copies(documents: DataFrame, size: Column, weights: Sequence[int] =
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mixed collection: each document as often as it is taken, with its own columns."""
-    taken = sampled_copies(documents, count_words(F.col("text"))).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    """The mixed collection: each document as often as it is taken, with its own columns.
+
+    Words are counted once and stored with the documents.
+    """
+    size = unused(documents, "size")
+    sized = stored(documents.withColumn(size, count_words(F.col("text"))), "sized")
+    taken = sampled_copies(sized, F.col(size)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "row.*").drop(size)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.bit_filter import perhaps_in
+from marquee.llm.columns import unused
 from marquee.llm.components import connected_components
 from marquee.llm.groups import (block_count, dealt_into_cells, lowest_connected, whole_cells)
 from marquee.llm.set_sketch import REGISTERS, likely_at_least, sketch
@@ -195,11 +196,12 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat a ``doc_id`` and its text, one stays. Rows without ``doc_id`` all stay.
     """
+    text_hash = unused(documents, "text_hash")
     kept = near_duplicate_groups(documents).where("kept").select(
-        "doc_id", F.col("text_hash").alias("__text"))
-    marked = documents.withColumn("__text", F.xxhash64("text"))
-    chosen = marked.join(kept, ["doc_id", "__text"], "left_semi").dropDuplicates(
-        ["doc_id", "__text"])
+        "doc_id", F.col("text_hash").alias(text_hash))
+    marked = documents.withColumn(text_hash, F.xxhash64("text"))
+    chosen = marked.join(kept, ["doc_id", text_hash], "left_semi").dropDuplicates(
+        ["doc_id", text_hash])
     return chosen.select(documents.columns).union(documents.where("doc_id is null"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from marquee.llm import subword_model
-from marquee.llm.columns import with_text_columns
+from marquee.llm.columns import unused, with_text_columns
 from marquee.llm.samples import fit_in_one_task, held_out, labelled_texts
 from marquee.llm.tables import read_table
 
@@ -29,8 +29,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame,
         examples, lambda texts, found: subword_model.fit(texts, found, lower=False))
 
 
-def score_quality(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``quality_score``, the probability of good quality, judged by the whole text.
+def score_quality(documents: DataFrame, model: dict[str, np.ndarray],
+                  column: str = "quality_score") -> DataFrame:
+    """Add ``column``, the probability of good quality, judged by the whole text.
 
     A null text scores like an empty one; an existing column of that name is replaced. A model
     that never saw a good text gives 0 everywhere, unless it saw no text at all: then 1.
@@ -42,14 +43,14 @@ def score_quality(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFra
         good = np.isin(sent.value["classes"], ["1", ""])
         return [pa.array(shares[:, good].sum(1), pa.float64())]
 
-    return with_text_columns(documents, {"quality_score": DoubleType()}, score)
+    return with_text_columns(documents, {column: DoubleType()}, score)
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the quality classifier accepts, with their own columns."""
-    scored = score_quality(documents, fit_quality(documents, labels))
-    return scored.where(F.col("quality_score") >= ACCEPTED).select(
-        *(c for c in documents.columns if c != "quality_score"))
+    score = unused(documents, "quality_score")
+    scored = score_quality(documents, fit_quality(documents, labels), score)
+    return scored.where(F.col(score) >= ACCEPTED).drop(score)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

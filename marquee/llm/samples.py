@@ -26,7 +26,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
 
     ``labels`` has the columns ``doc_id`` and ``label``. A ``rare`` value gets up to half of the
     rows to itself. Only the chosen keys, at most ``rows``, are broadcast. Null texts give no
-    example.
+    example; of documents that share a ``doc_id``, the smallest text gives one.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     known = known.select("doc_id", F.col(label).alias("label"))
@@ -40,7 +40,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
         chosen = lowest(known.where(F.col("label") == rare), rows // 2).union(
             lowest(known.where(F.col("label") != rare), rows - rows // 2))
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    found = texts.join(F.broadcast(chosen.distinct()), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
 
 def fit_in_one_task(examples: DataFrame,

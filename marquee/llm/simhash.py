@@ -7,7 +7,7 @@ import numpy as np
 from marquee.llm.text_arrays import mixed
 
 BITS = 128
-BLOCK_BITS = 16
+BLOCK_BITS = 8
 
 
 def running_votes(shingles: np.ndarray) -> np.ndarray:
@@ -25,25 +25,28 @@ def running_votes(shingles: np.ndarray) -> np.ndarray:
 
 def fingerprints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """SimHash of each run from ``starts`` to ``ends``, as blocks of ``BLOCK_BITS`` bits."""
-    return np.packbits(sums[ends] - sums[starts] > 0, axis=1).view(np.uint16)
+    return np.packbits(sums[ends] - sums[starts] > 0, axis=1)
 
 
 class HammingBlocks:
     """Finds all of some fingerprints that lie within a radius of a query.
 
     Of two fingerprints at most ``radius`` bits apart, some block differs in no more than its
-    equal share of these bits. Only pairs that agree so far in a block are compared in full.
+    equal share of these bits. An index has, for each block and each value of it, the known
+    fingerprints that are so close there. Only those that a query looks up are compared in full.
     """
 
     def __init__(self, known: np.ndarray, radius: int) -> None:
         self._known, self._radius = known, radius
+        values = np.arange(1 << BLOCK_BITS, dtype=np.uint8)[:, None]
+        self._index = [np.packbits(np.bitwise_count(values ^ block) <= radius // known.shape[1], axis=1)
+                       for block in known.T]
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of queries and of known fingerprints, for all pairs within the radius."""
-        share = self._radius // self._known.shape[1]
-        close = np.zeros((len(queries), len(self._known)), bool)
-        for asked, values in zip(queries.T, self._known.T):
-            close |= np.bitwise_count(asked[:, None] ^ values) <= share
-        query, known = np.nonzero(close)
+        close = np.zeros((len(queries), self._index[0].shape[1]), np.uint8)
+        for close_to, asked in zip(self._index, queries.T):
+            close |= close_to[asked]
+        query, known = np.nonzero(np.unpackbits(close, axis=1, count=len(self._known)))
         apart = np.bitwise_count(queries[query] ^ self._known[known]).sum(1)
         return query[apart <= self._radius], known[apart <= self._radius]

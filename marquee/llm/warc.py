@@ -2,7 +2,7 @@
 
 A bundle is a file of WARC records. Some records at a time are compressed as a frame of their
 own, and a seek table at the end of the file lists the sizes of all frames. An index maps each
-record to its frame and its place there, so one record can be read by unpacking one frame. Any
+record identifier to its frame and its place there, so one record can be read by unpacking one frame. Any
 Zstandard tool can unpack a whole bundle; the seek table is a frame that such tools skip.
 
 Pages with the same payload are stored once: others become short revisit records.
@@ -29,6 +29,8 @@ BUNDLE_BYTES = 1 << 25
 LEAST_SHARED = 100
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
 
+INDEX_DDL = "record_id string, bundle string, frame int, start long, size long"
+
 # Numbers that the seekable Zstandard format prescribes.
 _SKIPPED_FRAME = 0x184D2A5E
 _SEEK_TABLE = 0x8F92EAB1
@@ -115,7 +117,7 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     frames: list[bytes] = []
     sizes: list[tuple[int, int]] = []
     records: list[bytes] = []
-    index: list[tuple[int, int, int]] = []
+    index: list[tuple[str, int, int, int]] = []
     waiting = 0
 
     def close_frame() -> None:
@@ -130,9 +132,9 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         if records:
             close_frame()
         name = write_new_file(folder, ".warc.zst", b"".join([*frames, seek_table(sizes)]))
-        frame, start, size = (list(column) for column in zip(*index))
+        record_id, frame, start, size = (list(column) for column in zip(*index))
         done = pa.RecordBatch.from_pydict({
-            "bundle": [name] * len(index), "frame": pa.array(frame, pa.int32()),
+            "record_id": record_id, "bundle": [name] * len(index), "frame": pa.array(frame, pa.int32()),
             "start": pa.array(start, pa.int64()), "size": pa.array(size, pa.int64())})
         for part in (frames, sizes, index):
             part.clear()
@@ -145,7 +147,8 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             record = build_record(batch["page_id"][row].as_py(), batch["url"][row].as_py(), payload,
                                   batch["digest"][row].as_py(), batch["refers_to"][row].as_py(),
                                   batch["revisit"][row].as_py())
-            index.append((len(frames), waiting, len(record)))
+            index.append((_record_name(batch["page_id"][row].as_py()), len(frames), waiting,
+                          len(record)))
             records.append(record)
             waiting += len(record)
             if waiting >= FRAME_BYTES:
@@ -174,7 +177,15 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     rows = marked.select("page_id", "url", "html", "digest", revisit.alias("revisit"),
                          F.col("first_page").alias("refers_to"))
     return stored(rows.mapInArrow(lambda batches: _write(folder, batches),
-                                  "bundle string, frame int, start long, size long"), "warc-index")
+                                  INDEX_DDL), "warc-index")
+
+
+def find_records(index: DataFrame, *page_ids: int | None) -> DataFrame:
+    """The index rows of the records of some pages, for ``read_archive``.
+
+    A revisit record only names the page that has its payload.
+    """
+    return index.where(F.col("record_id").isin([_record_name(page_id) for page_id in page_ids]))
 
 
 def read_archive(index: DataFrame, folder: str) -> DataFrame:

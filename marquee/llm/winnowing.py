@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 GRAM_WORDS = 5
 WINDOW = 8
-#: Longer runs without white space count as several words, for scripts that write none.
+#: In longer runs without white space, every character is a word.
 LONGEST_WORD = 24
+# Characters of scripts that don't part words, each a word of its own: Thai, Lao, Burmese, Khmer,
+# Chinese and Japanese.
+_UNPARTED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_OTHER = rf"[^\x20\x09-\x0D{_UNPARTED}]"
+WORD = rf"(?<!{_OTHER}){_OTHER}{{1,{LONGEST_WORD}}}+(?!{_OTHER})|{_OTHER}|[{_UNPARTED}]"
 _LAST_PLACE = (1 << 31) - 1
 
 
@@ -65,7 +70,7 @@ def winnow(text: Column) -> Column:
     none.
     """
     words = F.regexp_extract_all(
-        F.coalesce(text, F.lit("")), F.lit(rf"[^\x20\x09-\x0D]{{1,{LONGEST_WORD}}}"), F.lit(0))
+        F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
     codes = F.transform(_grams(words), lambda gram, place: F.shiftleft(
         gram.bitwiseAND(F.lit(0x7FFFFFFF)), 32) + (F.lit(_LAST_PLACE) - place))
 
