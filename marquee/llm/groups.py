@@ -1,20 +1,31 @@
-"""Compare the members of groups of any size in bounded pieces.
+"""Link the members of groups of any size, comparing them in bounded pieces.
 
-A group that is too large for one task is dealt into blocks; every two blocks meet in a cell.
-Any two members thus meet in some cell, no cell exceeds two blocks, and different tasks work on
-the cells of one group. Inside a cell, tasks report only which members hang together, never
-every pair.
+A group that is too large for one task is dealt into blocks, and some of its members, its
+representatives, go to every block. Members of a group of similar things hang together through
+these, so comparing each block within itself is nearly enough, and work grows with the group, not
+with its square.
+
+The rest is settled exactly. Where a group's members are still apart, all that lie outside its
+largest connected part are compared with every block. So any two members have either been
+compared, or were known to hang together. Inside a piece, tasks report only which members hang
+together, never every pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.components import connected_components
+from marquee.llm.storage import stored
+
+#: Members of a large group that are compared with all others.
+REPRESENTATIVES = 16
+
 
 def block_count(rows: int, load: Column | None = None, load_limit: int = 1) -> Column:
     """Blocks for a group so that each has about ``rows`` members and ``load_limit`` of load."""
@@ -24,26 +35,55 @@ def block_count(rows: int, load: Column | None = None, load_limit: int = 1) -> C
     return blocks.cast("int")
 
 
-def dealt_into_cells(members: DataFrame, group: str, member: str, blocks: Column,
-                     attached: DataFrame | None = None) -> DataFrame:
-    """Members of each group of two or more, once for every cell they belong to.
+def _in_cells(rows: DataFrame, group: str, member: str, attached: DataFrame) -> DataFrame:
+    """Rows of one cell (``group``, ``low``, ``high``) in a row, with the attached columns.
+
+    No cell spans two partitions.
+    """
+    return rows.join(attached, member).repartition(group, "low", "high").sortWithinPartitions(
+        group, "low", "high")
+
+
+def connected_within(members: DataFrame, group: str, member: str, blocks: Column,
+                     attached: DataFrame, link: Callable, rows: int) -> DataFrame:
+    """Members of the same group that ``link`` ties together: ``node`` and ``lowest``.
 
-    ``blocks`` is an aggregate that gives the blocks of a group. ``attached`` has more columns
-    for each ``member``; they are joined only to rows that remain. Rows arrive sorted by the
-    columns ``group``, ``low`` and ``high``, which name a cell, and no cell spans two
-    partitions.
+    ``members`` has the columns ``group`` and ``member``; ``blocks`` is an aggregate that gives the
+    blocks of a group, and ``rows`` how many members a block should have. ``attached`` has the
+    columns that are compared, for each ``member``. ``link`` maps batches of sorted cells to pairs
+    of members. See ``connected_components`` for the result.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    rows = members.join(sizes.where("members > 1").drop("members"), group)
-    rows = rows.withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    rows = rows.withColumn("other", F.explode(others)).select(
-        *members.columns, F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high"))
-    if attached is not None:
-        rows = rows.join(attached, member)
-    return rows.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
+    dealt = members.join(sizes.where("members > 1"), group).withColumn(
+        "own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+    represents = F.pmod(F.xxhash64(member, F.lit(1)), F.col("members")) < REPRESENTATIVES
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = dealt.select(group, member, F.lit(0).alias("high"), F.explode(
+        F.when(represents, all_blocks).otherwise(F.array("own"))).alias("low"))
+    links = stored(_in_cells(first, group, member, attached).mapInArrow(link, "a long, b long"),
+                   "links")
+    connected = connected_components(links)
+
+    large = stored(dealt.where("blocks > 1").select(group, member, "blocks", "own"), "large-groups")
+    parts = large.join(connected.toDF(member, "part"), member, "left").withColumn(
+        "part", F.coalesce("part", member))
+    counts = parts.groupBy(group, "part").agg(F.count("*").alias("n"))
+    apart = counts.groupBy(group).agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"),
+        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    apart = stored(apart, "groups-apart")
+    if not apart.limit(1).count():
+        return connected
+    parts = parts.join(apart, group).withColumn(
+        "other_blocks", F.ceil(F.col("others") / rows).cast("int"))
+    every = parts.select(group, member, F.col("own").alias("low"), F.explode(
+        F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("high"))
+    others = parts.where("part <> largest").select(
+        group, member, F.explode(all_blocks).alias("low"),
+        F.pmod(F.xxhash64(member, F.lit(2)), "other_blocks").cast("int").alias("high"))
+    more = _in_cells(every.union(others).distinct(), group, member, attached).mapInArrow(
+        link, "a long, b long")
+    return connected_components(links.union(more))
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], group: str,

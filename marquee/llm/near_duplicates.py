@@ -8,7 +8,7 @@ decide. Texts with equal sets count as one from the start, so exact copies cost
    allows a similar pair, the texts go to the same cluster.
 3. Within clusters, full shingle sets are compared, and similar texts linked.
 
-Large bands and clusters are compared in cells (see ``groups``). A pair of similarity 0.75
+Large bands and clusters are compared in pieces (see ``groups``). A pair of similarity 0.75
 misses every band with a chance of 5 in a million, and less if it is more similar.
 """
 
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.bit_filter import perhaps_in
 from marquee.llm.columns import unused
-from marquee.llm.components import connected_components
-from marquee.llm.groups import (block_count, dealt_into_cells, lowest_connected, whole_cells)
+from marquee.llm.groups import (block_count, connected_within, lowest_connected, whole_cells)
 from marquee.llm.set_sketch import REGISTERS, likely_at_least, sketch
 from marquee.llm.storage import stored
 from marquee.llm.tables import read_table
@@ -165,20 +164,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)),
         lambda at: F.xxhash64(at, F.substring("registers", at * width + 1, F.lit(width))))
-    cells = dealt_into_cells(
+    clusters = connected_within(
         classes.select("set_hash", F.explode(bands).alias("band")), "band", "set_hash",
-        block_count(BAND_BLOCK), classes.drop("doc_id"))
-    clusters = connected_components(cells.mapInArrow(_link_likely, "a long, b long"))
+        block_count(BAND_BLOCK), classes.drop("doc_id"), _link_likely, BAND_BLOCK)
     clusters = clusters.union(clusters.select("lowest", "lowest").distinct()).toDF(
         "set_hash", "cluster")
 
     members = stored(clusters.join(classes.drop("registers"), "set_hash"), "clusters")
     texts = perhaps_in(documents.select("doc_id", "text"), members).join(
         members.select("set_hash", "doc_id"), "doc_id")
-    cells = dealt_into_cells(
-        members.drop("doc_id"), "cluster", "set_hash",
-        block_count(CLUSTER_BLOCK, F.col("n_shingles"), CLUSTER_SHINGLES), texts.drop("doc_id"))
-    similar = connected_components(cells.mapInArrow(_link_similar, "a long, b long"))
+    similar = connected_within(
+        members.select("cluster", "set_hash", "n_shingles"), "cluster", "set_hash",
+        block_count(CLUSTER_BLOCK, F.col("n_shingles"), CLUSTER_SHINGLES), texts.drop("doc_id"),
+        _link_similar, CLUSTER_BLOCK)
 
     labels = classes.select("set_hash", "doc_id").join(
         similar.toDF("set_hash", "lowest"), "set_hash", "left").select(
