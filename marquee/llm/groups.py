@@ -25,6 +25,7 @@ from marquee.llm.storage import stored
 
 #: Members of a large group that are compared with all others.
 REPRESENTATIVES = 16
+_TURNS = 1 << 40
 
 
 def block_count(rows: int, load: Column | None = None, load_limit: int = 1) -> Column:
@@ -38,10 +39,16 @@ def block_count(rows: int, load: Column | None = None, load_limit: int = 1) -> C
 def _in_cells(rows: DataFrame, group: str, member: str, attached: DataFrame) -> DataFrame:
     """Rows of one cell (``group``, ``low``, ``high``) in a row, with the attached columns.
 
-    No cell spans two partitions.
+    No cell spans two partitions. In every cell, members come in the order of ``_turn``, so that
+    cells tie their members to the same ones.
     """
     return rows.join(attached, member).repartition(group, "low", "high").sortWithinPartitions(
-        group, "low", "high")
+        group, "low", "high", _turn(member))
+
+
+def _turn(member: str) -> Column:
+    """A number from 0 up to ``_TURNS`` drawn for each member; the lowest represent their groups."""
+    return F.pmod(F.xxhash64(member, F.lit(1)), F.lit(_TURNS))
 
 
 def connected_within(members: DataFrame, group: str, member: str, blocks: Column,
@@ -56,13 +63,12 @@ def connected_within(members: DataFrame, group: str, member: str, blocks: Column
     sizes = members.groupBy(group).agg(F.count("*").alias("members"), blocks.alias("blocks"))
     dealt = members.join(sizes.where("members > 1"), group).withColumn(
         "own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
-    represents = F.pmod(F.xxhash64(member, F.lit(1)), F.col("members")) < REPRESENTATIVES
+    represents = _turn(member) * F.col("members").cast("double") < REPRESENTATIVES * _TURNS
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = dealt.select(group, member, F.lit(0).alias("high"), F.explode(
         F.when(represents, all_blocks).otherwise(F.array("own"))).alias("low"))
-    links = stored(_in_cells(first, group, member, attached).mapInArrow(link, "a long, b long"),
-                   "links")
-    connected = connected_components(links)
+    connected = connected_components(
+        _in_cells(first, group, member, attached).mapInArrow(link, "a long, b long"))
 
     large = stored(dealt.where("blocks > 1").select(group, member, "blocks", "own"), "large-groups")
     parts = large.join(connected.toDF(member, "part"), member, "left").withColumn(
@@ -83,7 +89,7 @@ def connected_within(members: DataFrame, group: str, member: str, blocks: Column
         F.pmod(F.xxhash64(member, F.lit(2)), "other_blocks").cast("int").alias("high"))
     more = _in_cells(every.union(others).distinct(), group, member, attached).mapInArrow(
         link, "a long, b long")
-    return connected_components(links.union(more))
+    return connected_components(connected.union(more))
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], group: str,

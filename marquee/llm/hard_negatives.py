@@ -85,12 +85,12 @@ def _stacked(vectors: list[bytes]) -> np.ndarray:
                          np.float64).reshape(len(vectors), -1)
 
 
-def _packed(rows: pa.Table, last_round: int, windows: float) -> pa.RecordBatch:
+def _packed(rows: pa.Table, last_round: int, windows: float, first: int) -> pa.RecordBatch:
     ids, norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
     angles = np.array(rows["angles"].to_pylist()).reshape(len(ids), -1)
     # A window's round follows from a number between 0 and the number of windows.
     drawn = np.random.default_rng(abs(int(ids[0]))).random() * windows
-    round_ = 0 if drawn < FIRST_WINDOWS else 1 + int(math.log(drawn / FIRST_WINDOWS, GROWTH))
+    round_ = 0 if drawn < first else 1 + int(math.log(drawn / first, GROWTH))
     return pa.RecordBatch.from_pydict({
         "round": pa.array([min(round_, last_round)], pa.int32()), "vec_ids": [ids.tobytes()],
         "labels": [rows["label"].to_numpy().tobytes()],
@@ -150,20 +150,21 @@ class VectorWindows:
 
 
 def _windows(rows: DataFrame, references: np.ndarray, number: int) -> VectorWindows:
-    windows = number / WINDOW_ROWS
-    rounds = 1 + max(0, math.ceil(math.log(max(windows / FIRST_WINDOWS, 1), GROWTH)))
+    size, first = WINDOW_ROWS, FIRST_WINDOWS
+    windows = number / size
+    rounds = 1 + max(0, math.ceil(math.log(max(windows / first, 1), GROWTH)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
             table = pa.Table.from_batches(waiting)
-            whole = table.num_rows - table.num_rows % WINDOW_ROWS
-            for at in range(0, whole, WINDOW_ROWS):
-                yield _packed(table.slice(at, WINDOW_ROWS), rounds - 1, windows)
+            whole = table.num_rows - table.num_rows % size
+            for at in range(0, whole, size):
+                yield _packed(table.slice(at, size), rounds - 1, windows, first)
             waiting = table.slice(whole).to_batches()
         if waiting:
-            yield _packed(pa.Table.from_batches(waiting), rounds - 1, windows)
+            yield _packed(pa.Table.from_batches(waiting), rounds - 1, windows, first)
 
     order = ("nearest", "angle", F.xxhash64("vec_id"))
     path = run_folder(rows.sparkSession, "windows")

@@ -28,7 +28,6 @@ from marquee.llm.storage import stored
 
 FANOUT = 2
 HEIGHT = 10
-SEGMENT = FANOUT ** HEIGHT
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _SEGMENT_DDL = ("tree string, rank long, size long, digest string, height int, "
@@ -70,30 +69,30 @@ def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
         "rank", F.col("place") + F.col("shift")).drop("place", "part", "shift")
 
 
-def _folded(key: tuple[pa.Scalar, ...], nodes: pa.Table) -> pa.Table:
-    """The top of one segment, and the children of every digest in it."""
+def _folded(key: tuple[pa.Scalar, ...], nodes: pa.Table, levels: int) -> pa.Table:
+    """The top of one segment of so many levels, and the children of every digest in it."""
     level = nodes.sort_by("rank")["digest"].to_pylist()
     size, height, children = nodes["size"][0].as_py(), 0, {}
-    while len(level) > 1 or (size > SEGMENT and height < HEIGHT):
+    while len(level) > 1 or (size > FANOUT ** levels and height < levels):
         runs = [level[at : at + FANOUT] for at in range(0, len(level), FANOUT)]
         level = [_digest(run) for run in runs]
         children.update(zip(level, runs))
         height += 1
     return pa.table({
-        "tree": [key[0].as_py()], "rank": [key[1].as_py()], "size": [-(-size // SEGMENT)],
+        "tree": [key[0].as_py()], "rank": [key[1].as_py()], "size": [-(-size // FANOUT ** levels)],
         "digest": level, "height": pa.array([height], pa.int32()),
         "children": pa.array([list(children.items())], pa.map_(pa.string(), pa.list_(pa.string())))})
 
 
-def _built(nodes: DataFrame) -> list[DataFrame]:
+def _built(nodes: DataFrame, height: int) -> list[DataFrame]:
     """Segments of all trees, the lowest first; the last table has one row per tree."""
     levels = []
     while not levels or levels[-1].where("size > 1").limit(1).count():
         nodes = (levels or [nodes])[-1]
-        segment = F.floor(F.col("rank") / SEGMENT)
+        segment = F.floor(F.col("rank") / FANOUT ** height)
         levels.append(stored(
             nodes.select("tree", "rank", "size", "digest").groupBy("tree", segment.alias("segment"))
-            .applyInArrow(_folded, _SEGMENT_DDL), "manifest"))
+            .applyInArrow(lambda key, rows: _folded(key, rows, height), _SEGMENT_DDL), "manifest"))
     return levels
 
 
@@ -109,14 +108,15 @@ def _path(children: dict[str, list[str]], top: str, height: int,
     return steps[::-1]
 
 
-def _descended(requests: pa.Table, segments: pa.Table) -> pa.Table:
+def _descended(requests: pa.Table, segments: pa.Table, height: int) -> pa.Table:
     """Requests for leaves of one segment, with their ``proof`` up to the root."""
     steps, ends = [], [0]
     for segment in segments.to_pylist()[:1]:
         children = dict(segment["children"])
         above = [(step["before"], step["after"]) for step in segment["proof"]]
         for rank in requests["rank"].to_pylist():
-            steps += _path(children, segment["digest"], segment["height"], rank % SEGMENT) + above
+            steps += _path(children, segment["digest"], segment["height"],
+                           rank % FANOUT ** height) + above
             ends.append(len(steps))
     before, after = ([step[side] for step in steps] for side in (0, 1))
     pairs = pa.StructArray.from_arrays(
@@ -125,16 +125,17 @@ def _descended(requests: pa.Table, segments: pa.Table) -> pa.Table:
         "proof", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs))
 
 
-def _proved(levels: list[DataFrame], above: DataFrame, requests: DataFrame) -> DataFrame:
+def _proved(levels: list[DataFrame], above: DataFrame, requests: DataFrame,
+            height: int) -> DataFrame:
     """Go down from the trees' roots, whose way up is ``above``, to the requested leaves."""
     for at in reversed(range(len(levels))):
         wanted = levels[at - 1].select("tree", "rank") if at else requests
         segments = levels[at].join(above.select("tree", "rank", "proof"), ["tree", "rank"])
-        keys = ["tree", F.floor(F.col("rank") / SEGMENT).alias("segment")]
+        keys = ["tree", F.floor(F.col("rank") / FANOUT ** height).alias("segment")]
         fields = ", ".join(f"`{name}` {kind}" for name, kind in wanted.dtypes)
         above = wanted.groupBy(*keys).cogroup(
             segments.groupBy("tree", F.col("rank").alias("segment"))).applyInArrow(
-            _descended, f"{fields}, {_PROOF_DDL}")
+            lambda asked, found: _descended(asked, found, height), f"{fields}, {_PROOF_DDL}")
     return above
 
 
@@ -150,6 +151,7 @@ class Manifest:
     tops: DataFrame
     top_segments: list[DataFrame]
     root: str | None
+    height: int
 
     def prove(self, requests: DataFrame | None = None) -> DataFrame:
         """Requested leaves with ``subroot``, ``root`` and ``proof``.
@@ -159,14 +161,15 @@ class Manifest:
         """
         top = self.top_segments[-1].select("tree", "rank", F.array().cast(
             "array<struct<before: string, after: string>>").alias("proof"))
-        subroots = _proved(self.top_segments, top, self.tops).select(
+        subroots = _proved(self.top_segments, top, self.tops, self.height).select(
             F.col("of").alias("tree"), F.lit(0).cast("long").alias("rank"), "proof")
-        proved = _proved(self.segments, subroots, self.leaves if requests is None else requests)
+        proved = _proved(self.segments, subroots, self.leaves if requests is None else requests,
+                         self.height)
         return proved.join(self.tops.select(F.col("of").alias("tree"), F.col(
             "digest").alias("subroot")), "tree").withColumn("root", F.lit(self.root))
 
 
-def write_manifest(documents: DataFrame, *kept: str) -> Manifest:
+def write_manifest(documents: DataFrame, *kept: str, height: int = HEIGHT) -> Manifest:
     """Build the manifest of documents that have their ``document_digest`` in ``digest``.
 
     Its ``leaves`` have ``doc_id``, ``digest`` and the columns ``kept``. Null values take part as
@@ -175,14 +178,14 @@ def write_manifest(documents: DataFrame, *kept: str) -> Manifest:
     """
     leaves = _numbered(documents.select(
         _field(F.col("lang")).alias("tree"), "lang", "doc_id", "digest", *kept), "doc_id", "digest")
-    segments = _built(leaves)
+    segments = _built(leaves, height)
     languages = leaves.where("rank = 0").select("tree", "lang")
     tops = _numbered(segments[-1].join(languages, "tree").select(
         F.lit("").alias("tree"), F.col("tree").alias("of"), "lang", "digest"), "lang")
-    top_segments = _built(tops)
+    top_segments = _built(tops, height)
     root = top_segments[-1].first()
     return Manifest(leaves.drop("lang", "size"), segments, tops.drop("lang", "size"), top_segments,
-                    root["digest"] if root else None)
+                    root["digest"] if root else None, height)
 
 
 def folded(digest: Column, proof: Column) -> Column:
