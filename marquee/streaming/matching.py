@@ -7,7 +7,7 @@ is settled when the table is read, so it doesn't matter which stream runs ahead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.keyed import KeyedTable
@@ -26,16 +26,22 @@ def scores_after_requests(requests: DataFrame, scores: DataFrame, within_seconds
 
     Each stream must be in order of its time but for ``lateness``; rows that come later still can
     be missed. The requests of a show are dealt to ``slices`` tasks, each of which gets all of the
-    show's scores, so that a show with much of the traffic doesn't land in one task.
+    show's scores, so that a show with much of the traffic doesn't land in one task. Rows meet only
+    within periods of ``within_seconds``: a score goes to its own period and the one before.
     """
+    def period(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / (max(within_seconds, 1) * 1_000_000))
+
     asked = requests.where("show_id IS NOT NULL AND received_at IS NOT NULL").select(
         "request_id", "received_at", F.col("show_id").alias("asked_show"),
-        F.pmod(F.xxhash64("request_id"), F.lit(slices)).cast("int").alias("asked_slice")
-    ).withWatermark("received_at", lateness)
+        F.pmod(F.xxhash64("request_id"), F.lit(slices)).cast("int").alias("asked_slice"),
+        period("received_at").alias("asked_period")).withWatermark("received_at", lateness)
     stored = scores.where("written_at IS NOT NULL").withWatermark("written_at", lateness).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+        "*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")).select(
+        "*", F.explode(F.array(period("written_at"), period("written_at") - 1)).alias("period"))
     pairs = asked.join(stored, (F.col("asked_show") == F.col("show_id"))
                        & (F.col("asked_slice") == F.col("slice"))
+                       & (F.col("asked_period") == F.col("period"))
                        & (F.col("written_at") >= F.col("received_at"))
                        & (F.col("written_at") <= F.col("received_at")
                           + F.expr(f"INTERVAL {int(within_seconds)} SECONDS")))

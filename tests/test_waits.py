@@ -88,4 +88,4 @@ def test_old_requests_leave_the_state(spark):
         "checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.read.parquet(f"{folder}/pairs").count() == 5
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
