@@ -89,3 +89,31 @@ def test_old_requests_leave_the_state(spark):
     query.awaitTermination()
     assert spark.read.parquet(f"{folder}/pairs").count() == 5
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
+def test_late_scores_reach_old_requests(spark):
+    folder = run_folder(spark, "waits-late")
+
+    def waits(requests, records):
+        for name, rows, ddl in (("requests", requests, ASKED_DDL), ("records", records, RECORDS_DDL)):
+            spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(
+                f"{folder}/{name}")
+        found = waits_from_streams(*(request_stream(spark, f"{folder}/{name}", ddl=ddl)
+                                     for name, ddl in (("requests", ASKED_DDL),
+                                                       ("records", RECORDS_DDL))), folder)
+        return {r.request_id: r.wait_seconds for r in found.collect()}
+
+    waits([(1, 10, at(0)), (2, 10, at(9 * DAY))], [record(11, 9 * DAY)])
+    waits([(3, 10, at(9 * DAY))], [record(11, 9 * DAY + 1)])
+    assert waits([], [record(10, 4)]) == {1: 4.0, 2: None, 3: None}
+
+
+def test_stored_requests_are_not_paired_with_every_score(spark):
+    requests = spark.createDataFrame([(n, 10, at(n)) for n in range(300)], ASKED_DDL)
+    scores = spark.createDataFrame(
+        [(10, n, at(n + 0.5), 0.5, "Dramas", "G") for n in range(300)],
+        "show_id BIGINT, batch_id BIGINT, written_at TIMESTAMP, prediction DOUBLE, "
+        "category STRING, rating STRING")
+    found = scores_after_requests(requests, scores)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.request_id: -r.score.lower_batch for r in found.collect()} == {n: n for n in range(300)}
