@@ -6,6 +6,7 @@ import pytest
 
 from marquee.operators.keyed import KeyedTable
 from marquee.session import run_folder
+from marquee.sources.tables import child_names, created_new
 
 DDL = "show_id BIGINT, category STRING, prediction DOUBLE"
 
@@ -218,3 +219,25 @@ def test_compact_command(spark):
     assert json.loads(done.stdout.strip().splitlines()[-1])["base"] == 2
     assert t.latest_base() == 2
     assert content(t) == sorted([A[0], A[2]] + B)
+
+
+def test_listing_a_large_folder_takes_no_more_calls(spark, monkeypatch):
+    client = spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith("m\n"):  # Python also tells the JVM which objects it let go.
+            calls.append(command)
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    needed = []
+    for size in (3, 40):
+        folder = run_folder(spark, "listed")
+        names = {f"claim-{number}" for number in range(size)}
+        for name in names:
+            assert created_new(spark, f"{folder}/{name}")
+        calls.clear()
+        assert set(child_names(spark, folder)) >= names
+        needed.append(len(calls))
+    assert needed[0] == needed[1]
