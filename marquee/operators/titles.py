@@ -1,6 +1,9 @@
 """Match misspelt texts to a list of right ones by edit distance.
 
-If a text of known length is cut into ``most + 1`` segments, ``most`` edits leave at least one of
+Only the closest texts count, so those within one edit are looked for first. Such texts become equal
+when each loses at most one character, so few others are compared, however large the list is.
+
+What is left is looked up by segments. If a text of known length is cut into ``most + 1`` segments, ``most`` edits leave at least one of
 them whole. So only texts that have such a segment, at a place that the edits allow, are compared.
 Segments are looked up with an equality join; no pair within ``most`` edits is missed.
 """
@@ -50,6 +53,30 @@ def _keys_of_misspelt(text: Column, most: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
+def _keys_within_one(text: Column) -> Column:
+    """Keys of a text and of all that is left of it without one character.
+
+    Two texts that one edit turns into each other share a key.
+    """
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.char_length(text)),
+        lambda place: F.xxhash64(F.concat(F.substring(text, F.lit(1), place),
+                                          F.substring(text, place + 2, F.char_length(text))))))
+
+
+def _closest(wrong: DataFrame, wrong_keys: Column, known: DataFrame, known_keys: Column,
+             most: int) -> DataFrame:
+    """``best`` of each text with a known one within ``most`` edits: the least ``distance``, the
+    smallest ``show_id`` there and ``n_matches``. Only texts that share a key are compared."""
+    pairs = wrong.select("text", F.explode(wrong_keys).alias("key")).join(
+        known.select("*", F.explode(F.array_distinct(known_keys)).alias("key")), "key").withColumn(
+        "distance", F.levenshtein("text", "known", most)).where("distance >= 0")
+    closest = pairs.select("text", "known", "distance", "show_id", "n").distinct().groupBy(
+        "text", "distance").agg(F.min("show_id").alias("show_id"), F.sum("n").alias("n_matches"))
+    return closest.groupBy("text").agg(
+        F.min(F.struct("distance", "show_id", "n_matches")).alias("best"))
+
+
 def match_titles(listings: DataFrame, shows: DataFrame, most: int = 2) -> DataFrame:
     """Each listing (``listing_id``, ``title``) with the closest of the ``shows`` by title.
 
@@ -59,18 +86,16 @@ def match_titles(listings: DataFrame, shows: DataFrame, most: int = 2) -> DataFr
     """
     text = F.lower(trimmed(F.col("title")))
     asked = listings.select("listing_id", "title", text.alias("text"))
-    wrong = asked.where("text <> ''").select("text").distinct().select(
-        "text", F.explode(_keys_of_misspelt(F.col("text"), most)).alias("key"))
+    wrong = asked.where("text <> ''").select("text").distinct()
     known = shows.select("show_id", text.alias("known")).where("known <> ''").groupBy("known").agg(
         F.min("show_id").alias("show_id"), F.count("*").alias("n"))
-    right = known.select("*", F.explode(F.array_distinct(
-        _keys_of_right(F.col("known"), most))).alias("key"))
-    pairs = wrong.join(right, "key").withColumn(
-        "distance", F.levenshtein("text", "known", most)).where("distance >= 0")
-    closest = pairs.select("text", "known", "distance", "show_id", "n").distinct().groupBy(
-        "text", "distance").agg(F.min("show_id").alias("show_id"), F.sum("n").alias("n_matches"))
-    closest = closest.groupBy("text").agg(
-        F.min(F.struct("distance", "show_id", "n_matches")).alias("best"))
-    return asked.join(closest, "text", "left").select(
+    near = wrong.join(_closest(wrong, _keys_within_one(F.col("text")), known,
+                               _keys_within_one(F.col("known")), min(most, 1)), "text", "left")
+    if most > 1:
+        far = _closest(near.where("best IS NULL"), _keys_of_misspelt(F.col("text"), most), known,
+                       _keys_of_right(F.col("known"), most), most)
+        near = near.join(far.withColumnRenamed("best", "farther"), "text", "left").select(
+            "text", F.coalesce("best", "farther").alias("best"))
+    return asked.join(near, "text", "left").select(
         "listing_id", "title", "best.show_id", "best.distance",
         F.coalesce("best.n_matches", F.lit(0).cast("long")).alias("n_matches"))

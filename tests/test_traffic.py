@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
-from marquee.operators.titles import match_titles
+from marquee.operators.titles import _keys_within_one, match_titles
 from marquee.plans import traffic
 from marquee.training.tuning import linear_regression, penalty_grid, tune
 from tests.compare import duckdb_rows
@@ -53,6 +55,19 @@ def test_titles_match_the_closest_shows(spark, most):
         assert rows[listing] == expected, title
 
 
+def test_titles_with_common_words_are_rarely_compared(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    titles = spark.createDataFrame([(f"the last summer {word}-{word}-{word}",) for word in words],
+                                   "text STRING")
+    keys = titles.select("text", F.explode(_keys_within_one(F.col("text"))).alias("key"))
+    pairs = keys.join(keys.withColumnRenamed("text", "other"), "key").select("text", "other").distinct()
+    assert pairs.where("text <> other").count() == 0
+    near = spark.createDataFrame([("the lost summer",), ("the last summer",), ("the last summe",)],
+                                 "text STRING").select(_keys_within_one(F.col("text")).alias("keys"))
+    one, other, shorter = (set(row.keys) for row in near.collect())
+    assert one & other and other & shorter
+
+
 @pytest.mark.parametrize("solver, features", [("l-bfgs", 3), ("auto", 4100)])
 def test_repeated_rows_count_in_wide_fits(spark, solver, features):
     draw = random.Random(5)
