@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+from marquee.operators.keyed import KeyedTable
 from marquee.plans.requests import demand_from_stream, ingest_request_feed
 from marquee.plans.store import SCORES_TABLE, first_scores_from_stream
 from marquee.session import run_folder
 from marquee.sources.tables import RECORDS_DDL
+from marquee.streaming.feeds import UNREADABLE, once_per_key_writer
 from marquee.streaming.scoring import request_stream
 
 DEMAND = "request_id BIGINT, show_id BIGINT, requested_at TIMESTAMP"
@@ -77,3 +79,21 @@ def test_demand_counts_late_and_repeated_requests_once(spark):
         found = demand_from_stream(stream(spark, folder, DEMAND), shows, folder).collect()
         assert {(r.hour_start.day, r.hour_start.hour, r.category, r.n_requests) for r in found} == {
             (2, 10, "Dramas", 1), (5, 0, "Dramas", 2), (5, 0, None, 2)}
+
+
+def test_feeds_are_stored_without_a_shuffle(spark, monkeypatch):
+    folder = run_folder(spark, "feed-plan")
+    table = KeyedTable(spark, f"{folder}/requests", key="request_id", ddl=DEMAND, keep="first")
+    plans, upsert = [], table.upsert
+
+    def noted(rows, write_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        upsert(rows, write_id)
+
+    monkeypatch.setattr(table, "upsert", noted)
+    batch = spark.createDataFrame([(1, 5, None, None), (1, 5, None, None), (2, 6, None, None)],
+                                  f"{DEMAND}, {UNREADABLE} STRING")
+    once_per_key_writer(table, KeyedTable(spark, f"{folder}/unreadable", key="line",
+                                          ddl="line STRING"))(batch, 0)
+    assert plans and "Exchange" not in plans[0]
+    assert sorted(r.request_id for r in table.read().collect()) == [1, 2]
