@@ -91,13 +91,17 @@ class SilenceAlerts:
             F.sum("n").over(by_hour.rangeBetween(1 - self.busy_hours, 0)).alias("n_whole"),
         ).where("affected")
         quiet = F.col("resumed").isNull() | (F.col("resumed") > F.col("since") + self.quiet)
-        silent = self._counted(near.where(quiet & (F.col("n_most") >= self.least)))
+        near = near.withColumn("quiet", quiet & (F.col("n_most") >= self.least)).persist()
         cell: Column = F.struct("show_id", "hour").alias("cell")
-        found = silent.where(F.col("n_before") >= self.least).select(
-            cell, "since", "n_before", "resumed")
-        ended = self.silences.read(through=write_id - 1).select("cell").join(
-            near.select(cell), "cell", "left_semi").join(found.select("cell"), "cell", "left_anti")
-        self.silences.upsert(found, write_id, deleted_keys=ended)
+        found = self._counted(near.where("quiet")).where(F.col("n_before") >= self.least).select(
+            cell, "since", "n_before", "resumed").persist()
+        try:
+            ended = self.silences.read(through=write_id - 1).select("cell").join(
+                near.select(cell), "cell", "left_semi").join(found.select("cell"), "cell", "left_anti")
+            self.silences.upsert(found, write_id, deleted_keys=ended)
+        finally:
+            found.unpersist()
+            near.unpersist()
 
     def _counted(self, silent: DataFrame) -> DataFrame:
         """Add ``n_before``: whole cells, and the requests of the first one that are late enough."""

@@ -99,6 +99,19 @@ def test_a_repeated_batch_changes_nothing(spark):
                 (1, at(5), 2, None), (2, at(1), 2, None)]
 
 
+def test_silences_are_worked_out_once(spark, monkeypatch):
+    alerts = SilenceAlerts(spark, run_folder(spark, "silence-once"), least=2)
+    plans, upsert = [], alerts.silences.upsert
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        upsert(rows, *args, **kwargs)
+
+    monkeypatch.setattr(alerts.silences, "upsert", noted)
+    alerts.writer()(spark.createDataFrame([(1, 1, at(0)), (2, 1, at(5))], TIMED_REQUESTS_DDL), 0)
+    assert plans and plans[0].startswith("InMemoryRelation")
+
+
 def test_no_requests(spark):
     folder = run_folder(spark, "silence-empty")
     land(spark, f"{folder}/landing", [])
