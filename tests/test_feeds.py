@@ -8,8 +8,9 @@ from marquee.operators.keyed import KeyedTable
 from marquee.plans.requests import demand_from_stream, ingest_request_feed
 from marquee.plans.store import SCORES_TABLE, first_scores_from_stream
 from marquee.session import run_folder
-from marquee.sources.tables import RECORDS_DDL
-from marquee.streaming.feeds import UNREADABLE, once_per_key_writer
+from marquee.sources.tables import RECORDS_DDL, child_names
+from marquee.streaming.feeds import (FIRST_SCORE_DDL, UNREADABLE, first_score_table,
+                                     first_score_writer, once_per_key_writer)
 from marquee.streaming.scoring import request_stream
 
 DEMAND = "request_id BIGINT, show_id BIGINT, requested_at TIMESTAMP"
@@ -97,3 +98,36 @@ def test_feeds_are_stored_without_a_shuffle(spark, monkeypatch):
                                           ddl="line STRING"))(batch, 0)
     assert plans and "Exchange" not in plans[0]
     assert sorted(r.request_id for r in table.read().collect()) == [1, 2]
+
+
+def test_first_scores_are_stored_without_a_shuffle(spark, monkeypatch):
+    from datetime import datetime
+
+    def row(show, prediction, second, batch):
+        return show, datetime(2026, 3, 2, 0, 0, second), prediction, "Dramas", None, batch
+
+    table = first_score_table(spark, f"{run_folder(spark, 'first-plan')}/scores")
+    plans, upsert = [], table.upsert
+
+    def noted(rows, write_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        upsert(rows, write_id)
+
+    monkeypatch.setattr(table, "upsert", noted)
+    write = first_score_writer(table)
+    write(spark.createDataFrame([row(1, 0.9, 1, 0), row(1, None, 2, 0), row(1, 0.1, 2, 0)],
+                                FIRST_SCORE_DDL), 0)
+    write(spark.createDataFrame([row(1, 0.8, 9, 1), row(2, 0.2, 9, 1)], FIRST_SCORE_DDL), 1)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert sorted((r.show_id, r.prediction) for r in table.read().collect()) == [(1, 0.1), (2, 0.2)]
+
+
+def test_a_stream_of_first_scores_claims_one_write_id(spark):
+    from datetime import datetime
+
+    folder = run_folder(spark, "first-claims")
+    for batch in range(4):
+        land(spark, folder, [(f"{SCORES_TABLE}:{batch}", [], batch, datetime(2026, 3, 2))], RECORDS_DDL)
+    assert first_scores_from_stream(stream(spark, folder, RECORDS_DDL), folder).count() == 4
+    names = [name.partition("-")[0] for name in child_names(spark, f"{folder}/scores")]
+    assert (names.count("write"), names.count("claim")) == (4, 1)

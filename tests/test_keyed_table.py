@@ -191,6 +191,27 @@ def test_compaction_waits_for_writes_that_have_begun(spark):
     assert (8, "Back", 0.8) in content(t)
 
 
+def test_streams_that_take_turns_keep_their_write_ids(spark):
+    t = table(spark)
+    context = spark.sparkContext
+
+    def deliver(stream, start, batch, show):
+        context.setLocalProperty("sql.streaming.queryId", stream)
+        context.setLocalProperty("spark.jobGroup.id", start)
+        try:
+            write_id = t.sole_write_id(batch)
+        finally:
+            context.setLocalProperty("sql.streaming.queryId", None)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        t.upsert(rows(spark, [(show, stream, 0.5)]), write_id)
+        return write_id
+
+    assert [deliver("a", "a1", batch, 1) for batch in range(3)] == [0, 1, 2]
+    assert [deliver("a", "a2", batch, 2) for batch in (2, 3)] == [2, 3]
+    assert [deliver("b", "b1", batch, 3) for batch in range(2)] == [4, 5]
+    assert [deliver("a", "a3", batch, 4) for batch in (3, 4, 5)] == [3, 6, 7]
+
+
 def test_looking_up_keys_reads_only_their_parts(spark):
     from marquee.operators.split import SplitTable
 
